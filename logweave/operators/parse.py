@@ -32,7 +32,9 @@ def _with_parts(df: DataFrame, line: str) -> DataFrame:
 
 
 def _part(i: int) -> Column:
-    return F.col(_PARTS)[i]
+    # get() yields NULL out of range: Catalyst may evaluate a pushed-down
+    # predicate on these fields before the validity filter has run.
+    return F.get(F.col(_PARTS), i)
 
 
 def _method() -> Column:
