@@ -57,3 +57,20 @@ def stamp_out_of_range(stamp: Column) -> Column:
         | (minute > 59)
         | (second > 59)
     )
+
+
+_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as the TIMESTAMP instant with that UTC wall clock.
+
+    Watermarks need TIMESTAMP event times; going through epoch microseconds
+    keeps the conversion independent of the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)

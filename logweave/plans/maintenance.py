@@ -54,3 +54,30 @@ def limit_output_files(spark: SparkSession, tables_dir: str, out: str | None = N
     out = out or scratch_path(spark, "capped-event-log")
     write_event_log(_event_log(spark, tables_dir), out, max_files=max_files)
     return read_event_log(spark, out)
+
+
+def merge_new_records(spark: SparkSession, table_path: str, records: DataFrame) -> DataFrame:
+    """Append to a stored event log only the records it does not hold yet.
+
+    Existing files are never rewritten: the distinct incoming records that
+    equal no stored record (all six columns, NULL equal to NULL, maps by their
+    pairs) are appended as new files.  Merging the same records again adds
+    nothing.  Returns the merged table read back.
+    """
+    stored = read_event_log(spark, table_path)
+    # The new rows are computed against the table before it changes: write them
+    # to a scratch table first, then append that, so the read and the append of
+    # the same folder are never one plan.
+    staged = scratch_path(spark, "merge-staging")
+    E.new_records_only(stored, records).write.parquet(staged)
+    append_event_log(read_event_log(spark, staged), table_path)
+    return read_event_log(spark, table_path)
+
+
+def merge_parsed_into_event_log(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+    """Merge the records parsed from ``log_lines`` into the event log at ``table_path``."""
+    from logweave.operators.parse import parse_logs
+    from logweave.sources.tables import read_table
+
+    records = parse_logs(read_table(spark, tables_dir, "log_lines"))
+    return merge_new_records(spark, table_path, records)
