@@ -59,7 +59,22 @@ def stamp_out_of_range(stamp: Column) -> Column:
     )
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ wall-clock value.
+
+    Built from the date and the time-of-day fields, which are zone-free for
+    TIMESTAMP_NTZ; ``timestamp_diff`` is not, as it applies the session zone's
+    daylight-saving shifts.
+    """
+    day_us = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000_000
+    clock_us = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
+    second_us = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return day_us + clock_us + second_us
+
+
+def micros_between(earlier: Column, later: Column) -> Column:
+    """``later - earlier`` in microseconds, for TIMESTAMP_NTZ values, zone-free."""
+    return epoch_micros(later) - epoch_micros(earlier)
 
 
 def ntz_to_instant(ts: Column) -> Column:
@@ -68,9 +83,11 @@ def ntz_to_instant(ts: Column) -> Column:
     Watermarks need TIMESTAMP event times; going through epoch microseconds
     keeps the conversion independent of the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def instant_to_ntz(ts: Column) -> Column:
     """Inverse of :func:`ntz_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add(
+        "MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    )

@@ -16,9 +16,9 @@ from logweave.schema import EVENT_LOG_COLUMNS
 USER_KEY = "userId"
 
 
-def user_id(args: Column = F.col("args")) -> Column:
+def user_id(args: Column | None = None) -> Column:
     """The ``userId`` argument of a record (exact key), NULL when absent."""
-    return F.try_element_at(args, F.lit(USER_KEY))
+    return F.try_element_at(F.col("args") if args is None else args, F.lit(USER_KEY))
 
 
 def is_error_level(level: Column) -> Column:

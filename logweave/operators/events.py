@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from logweave.functions.text import bad_utf8_bytes, decode_utf8
 
 
-def header_host(headers: Column = F.col("headers")) -> Column:
+def header_host(headers: Column | None = None) -> Column:
     """The shipper's ``host`` header; NULL when headers are NULL or lack it."""
-    return F.try_element_at(headers, F.lit("host"))
+    return F.try_element_at(F.col("headers") if headers is None else headers, F.lit("host"))
 
 
 def decode_bodies(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import grammar as G
-from logweave.functions.stamps import stamp_out_of_range
+from logweave.functions.stamps import micros_between, stamp_out_of_range
 from logweave.operators.parse import extract_call, parse_fields
 
 POS = ["file_id", "line_no"]
@@ -18,7 +18,7 @@ POS = ["file_id", "line_no"]
 
 def lag_seconds(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with microseconds, zone-free for NTZ values."""
-    return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / 1e6
+    return micros_between(earlier, later).cast("double") / 1e6
 
 
 def stamp_rollover_lines(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ summary (one row per user and bucket).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.stamps import micros_between
+
 ORDER = ["ts", "file_id", "line_no"]
 
 
@@ -57,7 +59,7 @@ def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: str = "hour")
     starts = b.withColumn(
         "_start",
         F.coalesce(
-            (F.timestamp_diff("MICROSECOND", F.lag("ts").over(inner_w), F.col("ts")) >= gap_us).cast("int"),
+            (micros_between(F.lag("ts").over(inner_w), F.col("ts")) >= gap_us).cast("int"),
             F.lit(0),
         ),
     )
@@ -70,7 +72,7 @@ def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: str = "hour")
     per_bucket = per_bucket.withColumn(
         "_opens",
         F.when(prev_max.isNull(), 1)
-        .when(F.timestamp_diff("MICROSECOND", prev_max, F.col("_min_ts")) >= gap_us, 1)
+        .when(micros_between(prev_max, F.col("_min_ts")) >= gap_us, 1)
         .otherwise(0),
     )
     per_bucket = per_bucket.withColumn(

@@ -122,10 +122,13 @@ STAMPS = [
     ("20260332000000000", dt.datetime(2026, 4, 1), True),
     ("20260000120000000", dt.datetime(2025, 11, 30, 12), True),
     ("20240229235959999", dt.datetime(2024, 2, 29, 23, 59, 59, 999000), False),
+    ("20260308023000000", dt.datetime(2026, 3, 8, 2, 30), False),
+    ("20261101013000000", dt.datetime(2026, 11, 1, 1, 30), False),
+    ("20260329023000000", dt.datetime(2026, 3, 29, 2, 30), False),
 ]
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "America/New_York", "Europe/Berlin", "Asia/Kolkata"])
 def test_stamps_roll_over_in_any_zone(spark, zone):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
