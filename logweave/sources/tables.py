@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.schema import AGENT_EVENT, EVENT_LOG, LINE
+from logweave.schema import AGENT_EVENT, EVENT_LOG, EVENT_LOG_COLUMNS, LINE
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,7 +17,8 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     The fixed schema keeps the stored column order and types, and it also
     reads a folder laid out by ``date`` (the partition value fills the column).
     """
-    return spark.read.schema(EVENT_LOG).parquet(path)
+    # A partition column comes last in a scan; restore the stored order.
+    return spark.read.schema(EVENT_LOG).parquet(path).select(*EVENT_LOG_COLUMNS)
 
 
 def read_log_lines(
