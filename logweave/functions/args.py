@@ -16,11 +16,12 @@ def arg_pairs(payload: Column) -> Column:
     """
     keys = F.regexp_extract_all(payload, F.lit(ARG_PAIR_PATTERN), 1)
     values = F.regexp_extract_all(payload, F.lit(ARG_PAIR_PATTERN), 2)
+    # zip_with evaluates each array once; both come from the same matches, so
+    # they have equal length and line up pair by pair.
+    pairs = F.zip_with(keys, values, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
     return F.transform(
-        keys,
-        lambda k, i: F.struct(
-            i.alias("pos"), k.alias("key"), F.get(values, i).alias("value")
-        ),
+        pairs,
+        lambda p, i: F.struct(i.alias("pos"), p["key"].alias("key"), p["value"].alias("value")),
     )
 
 
