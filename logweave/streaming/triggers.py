@@ -15,14 +15,20 @@ def with_trigger(writer: DataStreamWriter, interval: float | None) -> DataStream
 
 
 def drain(queries: list[StreamingQuery] | StreamingQuery) -> None:
-    """Block until each query has processed all available input, then stop it."""
+    """Block until every query has processed all available input, then stop them.
+
+    All queries keep running while any one is awaited, so their trigger
+    intervals overlap instead of adding up.
+    """
     if isinstance(queries, StreamingQuery):
         queries = [queries]
-    for q in queries:
-        try:
+    try:
+        for q in queries:
             q.processAllAvailable()
-        finally:
+    finally:
+        for q in queries:
             q.stop()
+    for q in queries:
         err = q.exception()
         if err is not None:
             raise err
