@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logweave.functions import grammar as G
 from logweave.functions.args import arg_pairs, args_map
 from logweave.functions.stamps import log_date, log_timestamp
-from logweave.schema import EVENT_LOG_COLUMNS
+from logweave.sources.tables import computed_once
 
 _PARTS = "_parts"
 
@@ -47,12 +47,15 @@ def _payload() -> Column:
 
 def extract_header(df: DataFrame, line: str = "line") -> DataFrame:
     """Valid lines with ``stamp``, ``logLevel``, ``eventType``, ``requestId`` added."""
-    return _with_parts(df, line).select(
-        *[c for c in df.columns],
-        _part(G.STAMP).alias("stamp"),
-        _part(G.LEVEL).alias("logLevel"),
-        _part(G.TYPE).alias("eventType"),
-        _part(G.REQUEST_ID).alias("requestId"),
+    return computed_once(
+        _with_parts(df, line),
+        df.columns,
+        [
+            _part(G.STAMP).alias("stamp"),
+            _part(G.LEVEL).alias("logLevel"),
+            _part(G.TYPE).alias("eventType"),
+            _part(G.REQUEST_ID).alias("requestId"),
+        ],
     )
 
 
@@ -61,22 +64,25 @@ def extract_call(df: DataFrame, line: str = "line") -> DataFrame:
 
     Both are NULL when the line has no call; ``{}`` gives an empty payload.
     """
-    return _with_parts(df, line).select(
-        *[c for c in df.columns], _method().alias("methodName"), _payload().alias("payload")
+    return computed_once(
+        _with_parts(df, line), df.columns, [_method().alias("methodName"), _payload().alias("payload")]
     )
 
 
 def parse_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Valid lines with every raw field: stamp, ts, level, type, id, method, payload."""
-    return _with_parts(df, line).select(
-        *[c for c in df.columns],
-        _part(G.STAMP).alias("stamp"),
-        log_timestamp(_part(G.STAMP)).alias("ts"),
-        _part(G.LEVEL).alias("logLevel"),
-        _part(G.TYPE).alias("eventType"),
-        _part(G.REQUEST_ID).alias("requestId"),
-        _method().alias("methodName"),
-        _payload().alias("payload"),
+    return computed_once(
+        _with_parts(df, line),
+        df.columns,
+        [
+            _part(G.STAMP).alias("stamp"),
+            log_timestamp(_part(G.STAMP)).alias("ts"),
+            _part(G.LEVEL).alias("logLevel"),
+            _part(G.TYPE).alias("eventType"),
+            _part(G.REQUEST_ID).alias("requestId"),
+            _method().alias("methodName"),
+            _payload().alias("payload"),
+        ],
     )
 
 
@@ -88,16 +94,18 @@ def parse_logs(df: DataFrame, line: str = "line", keep: list[str] | None = None)
     and otherwise the argument map (possibly empty).
     """
     keep = list(keep or [])
-    parsed = _with_parts(df, line).select(
-        *keep,
-        F.when(_method().isNotNull(), args_map(_part(G.PAYLOAD))).alias("args"),
-        log_date(_part(G.STAMP)).alias("date"),
-        _part(G.TYPE).alias("eventType"),
-        _part(G.LEVEL).alias("logLevel"),
-        _method().alias("methodName"),
-        _part(G.REQUEST_ID).alias("requestId"),
+    return computed_once(
+        _with_parts(df, line),
+        keep,
+        [
+            F.when(_method().isNotNull(), args_map(_part(G.PAYLOAD))).alias("args"),
+            log_date(_part(G.STAMP)).alias("date"),
+            _part(G.TYPE).alias("eventType"),
+            _part(G.LEVEL).alias("logLevel"),
+            _method().alias("methodName"),
+            _part(G.REQUEST_ID).alias("requestId"),
+        ],
     )
-    return parsed.select(*keep, *EVENT_LOG_COLUMNS)
 
 
 def explode_arg_pairs(df: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
@@ -108,5 +116,4 @@ def explode_arg_pairs(df: DataFrame, payload: str = "payload", keep: list[str] |
 
 def with_args_map(df: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
     """The argument map of each payload."""
-    keep = list(keep or [])
-    return df.select(*keep, args_map(F.col(payload)).alias("args"))
+    return computed_once(df, list(keep or []), [args_map(F.col(payload)).alias("args")])

@@ -12,7 +12,7 @@ POS = ["file_id", "line_no"]
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines")
+    return read_table(spark, tables_dir, "log_lines", parallel=True)
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:

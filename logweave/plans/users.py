@@ -7,23 +7,30 @@ from logweave.functions.args import args_map
 from logweave.operators import users as U
 from logweave.operators.parse import parse_fields
 from logweave.plans.lines import _ARGS_MAP, _PARSED_CTE
-from logweave.sources.tables import read_table
+from logweave.sources.tables import computed_once, read_table
 
 
 def user_calls(lines: DataFrame) -> DataFrame:
     """Valid calls with their argument map, time and position."""
-    return (
-        parse_fields(lines)
-        .where(F.col("methodName").isNotNull())
-        .select("file_id", "line_no", "ts", "methodName", args_map(F.col("payload")).alias("args"))
+    calls = parse_fields(lines).where(F.col("methodName").isNotNull())
+    return computed_once(
+        calls, ["file_id", "line_no", "ts", "methodName"], [args_map(F.col("payload")).alias("args")]
     )
 
 
 def _calls_with_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    calls = user_calls(read_table(spark, tables_dir, "log_lines"))
-    return calls.withColumn("user_id", F.try_element_at("args", F.lit("userId"))).where(
+    """Calls that name a user, parsed once and checkpointed.
+
+    The per-user jobs read their calls in two plan branches (per-bucket order
+    and the bucket summary).  The calls are much smaller than the raw lines, so
+    writing them once to the checkpoint folder beats parsing every line twice,
+    and it also cuts the lineage a lost executor would have to replay.
+    """
+    calls = user_calls(read_table(spark, tables_dir, "log_lines", parallel=True))
+    with_user = calls.withColumn("user_id", F.try_element_at("args", F.lit("userId"))).where(
         F.col("user_id").isNotNull()
     )
+    return with_user.select("user_id", "ts", "file_id", "line_no", "methodName").checkpoint()
 
 
 def method_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +45,7 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users grouped into communities linked by calls from one user to another."""
-    calls = user_calls(read_table(spark, tables_dir, "log_lines"))
+    calls = user_calls(read_table(spark, tables_dir, "log_lines", parallel=True))
     edges = calls.select(
         F.try_element_at("args", F.lit("userId")).alias("src"),
         F.try_element_at("args", F.lit("targetId")).alias("dst"),

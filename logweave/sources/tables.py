@@ -1,14 +1,47 @@
 """Reading tables, landed log files and event landing folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.schema import AGENT_EVENT, EVENT_LOG, EVENT_LOG_COLUMNS, LINE
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def computed_once(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """``keep`` columns plus ``columns``, computed once and fenced off from the optimizer.
+
+    Catalyst pushes a filter through a projection by substituting each column's
+    defining expression into the filter.  For an expensive expression (a regex
+    parse, an argument map) that means computing it twice, and possibly below
+    an exchange.  Emitting the computed values through a one-row ``inline``
+    generator keeps them as plain attributes: filters on them stay above it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure a scan feeds at least ``min_partitions`` tasks.
+
+    A Parquet row group is the smallest split, so a table written as one large
+    row group is read by one task however many cores there are.  When the scan
+    has fewer partitions than the cluster's default parallelism, rows are
+    spread round-robin, behind a generator so that row filters run after the
+    exchange, in parallel.  A large table already has many splits and is
+    returned unchanged, with no extra shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return computed_once(df.repartition(want), [], [F.col(c) for c in df.columns])
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
+    """A table stored as ``<tables_dir>/<name>.parquet``.
+
+    ``parallel=True`` spreads an under-split scan (see :func:`spread`) for jobs
+    with heavy per-row work such as parsing.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if parallel else df
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+from logweave.operators.parse import parse_logs
 from logweave.plans import eventlog, lines
 
 
@@ -14,12 +15,27 @@ def _optimized(df) -> str:
 
 
 def test_parse_has_no_shuffle_and_no_python(spark, small_tables):
-    df = lines.parse_log_lines(spark, small_tables)
-    plan = _physical(df)
+    scan = spark.read.parquet(os.path.join(small_tables, "log_lines.parquet"))
+    plan = _physical(parse_logs(scan, keep=["file_id", "line_no"]))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_under_split_scans_are_spread_before_parsing(spark, small_tables):
+    # One row group means one scan task; the grammar filter must run after the
+    # round-robin exchange, not be pushed back into that single task.
+    plan = _physical(lines.parse_log_lines(spark, small_tables))
+    scan_side = plan.split("RoundRobinPartitioning")[1]
+    assert "RLIKE" not in scan_side
+
+
+def test_filters_on_parsed_fields_do_not_recompute_the_parse(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    df = lines.parse_log_lines(spark, small_tables).where(F.col("methodName") == "ping")
+    assert _optimized(df).count("regexp_replace") == 1
+
+
 def test_each_regex_runs_once_per_line(spark, small_tables):
     opt = _optimized(lines.parse_log_lines(spark, small_tables))
     assert opt.count("regexp_replace") == 1
