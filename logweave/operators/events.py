@@ -11,6 +11,15 @@ def header_host(headers: Column | None = None) -> Column:
     return F.try_element_at(F.col("headers") if headers is None else headers, F.lit("host"))
 
 
+def decode_events(df: DataFrame, col: str = "body") -> DataFrame:
+    """Replace the binary ``col`` of any event DataFrame by its decoded ``line``.
+
+    Works on tables and streams; other columns are kept.
+    """
+    rest = [c for c in df.columns if c != col]
+    return df.select(*rest, decode_utf8(F.col(col)).alias("line"))
+
+
 def decode_bodies(events: DataFrame) -> DataFrame:
     """Each event's body as one text line (lossless where well-formed)."""
     return events.select("event_seq", "received_at", decode_utf8(F.col("body")).alias("line"))

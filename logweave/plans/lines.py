@@ -128,7 +128,7 @@ _STAMP_TS = (
     " + CAST(substr(stamp, 9, 2) AS BIGINT) * 3600 + CAST(substr(stamp, 11, 2) AS BIGINT) * 60"
     " + CAST(substr(stamp, 13, 2) AS BIGINT)) * 1000 + CAST(substr(stamp, 15, 3) AS BIGINT)))"
 )
-_PARSED_CTE = f"""
+PARSED_LINES_CTE = f"""
 WITH m AS (
   SELECT file_id, line_no, line,
          regexp_extract(line, '^{_LINE_RE2}$',
@@ -147,7 +147,7 @@ WITH m AS (
   FROM f
 )
 """
-_ARGS_MAP = (
+ARGS_MAP_SQL_EXPR = (
     "CASE WHEN methodName IS NULL THEN NULL ELSE map_from_entries(list_transform("
     "list_filter(list_zip(k, v, generate_series(1, len(k))), lambda e: NOT list_contains(k[e[3] + 1:], e[1])),"
     " lambda e: {'key': e[1], 'value': e[2]})) END"
@@ -160,29 +160,29 @@ REJECTED_LOG_LINES_SQL = (
     f"WHERE NOT coalesce(regexp_full_match(line, '{_LINE_RE2}'), false)"
 )
 
-EXTRACT_LOG_HEADER_SQL = _PARSED_CTE + "SELECT file_id, line_no, stamp, logLevel, eventType, requestId FROM parsed"
+EXTRACT_LOG_HEADER_SQL = PARSED_LINES_CTE + "SELECT file_id, line_no, stamp, logLevel, eventType, requestId FROM parsed"
 
-EXTRACT_LOG_CALL_SQL = _PARSED_CTE + "SELECT file_id, line_no, methodName, payload FROM parsed"
+EXTRACT_LOG_CALL_SQL = PARSED_LINES_CTE + "SELECT file_id, line_no, methodName, payload FROM parsed"
 
-LOG_STAMP_TIMESTAMP_SQL = _PARSED_CTE + "SELECT file_id, line_no, stamp, ts FROM parsed"
+LOG_STAMP_TIMESTAMP_SQL = PARSED_LINES_CTE + "SELECT file_id, line_no, stamp, ts FROM parsed"
 
-LOG_STAMP_DATE_SQL = _PARSED_CTE + "SELECT file_id, line_no, CAST(ts AS DATE) AS date FROM parsed"
+LOG_STAMP_DATE_SQL = PARSED_LINES_CTE + "SELECT file_id, line_no, CAST(ts AS DATE) AS date FROM parsed"
 
-ARG_PAIRS_EXPLODED_SQL = _PARSED_CTE + """
+ARG_PAIRS_EXPLODED_SQL = PARSED_LINES_CTE + """
 SELECT file_id, line_no, CAST(i - 1 AS INT) AS pos, k[i] AS key, v[i] AS value
 FROM parsed, LATERAL (SELECT unnest(generate_series(1, len(k))) AS i)
 WHERE payload IS NOT NULL
 """
 
-ARGS_MAP_SQL = _PARSED_CTE + f"SELECT file_id, line_no, {_ARGS_MAP} AS args FROM parsed WHERE methodName IS NOT NULL"
+ARGS_MAP_SQL = PARSED_LINES_CTE + f"SELECT file_id, line_no, {ARGS_MAP_SQL_EXPR} AS args FROM parsed WHERE methodName IS NOT NULL"
 
-PARSE_LOG_LINES_SQL = _PARSED_CTE + f"""
-SELECT file_id, line_no, {_ARGS_MAP} AS args, CAST(ts AS DATE) AS date, eventType, logLevel,
+PARSE_LOG_LINES_SQL = PARSED_LINES_CTE + f"""
+SELECT file_id, line_no, {ARGS_MAP_SQL_EXPR} AS args, CAST(ts AS DATE) AS date, eventType, logLevel,
        methodName, requestId
 FROM parsed
 """
 
-STAMP_ROLLOVER_LINES_SQL = _PARSED_CTE + """
+STAMP_ROLLOVER_LINES_SQL = PARSED_LINES_CTE + """
 SELECT file_id, line_no, stamp, ts FROM (
   SELECT *, CAST(substr(stamp, 1, 4) AS INT) AS y, CAST(substr(stamp, 5, 2) AS INT) AS mo,
          CAST(substr(stamp, 7, 2) AS INT) AS d, CAST(substr(stamp, 9, 2) AS INT) AS h,
@@ -206,13 +206,13 @@ ON f.file_id = c.file_id
 
 _LAG = "(epoch_us(l.landed_at) - epoch_us(p.ts)) / 1e6"
 
-LATE_LINES_REPORT_SQL = _PARSED_CTE + f"""
+LATE_LINES_REPORT_SQL = PARSED_LINES_CTE + f"""
 SELECT p.file_id, p.line_no, l.host, p.ts, l.landed_at, {_LAG} AS lag_s
 FROM parsed p JOIN landed_files l ON p.file_id = l.file_id
 WHERE {_LAG} > 10800
 """
 
-LANDING_LAG_BY_HOST_DAY_SQL = _PARSED_CTE + f"""
+LANDING_LAG_BY_HOST_DAY_SQL = PARSED_LINES_CTE + f"""
 SELECT l.host, CAST(l.landed_at AS DATE) AS day, count(*) AS lines, avg({_LAG}) AS avg_lag_s,
        max({_LAG}) AS max_lag_s
 FROM parsed p JOIN landed_files l ON p.file_id = l.file_id

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from logweave.operators import eventlog as E
 from logweave.sources.sinks import append_event_log, write_event_log
-from logweave.sources.tables import read_event_log
+from logweave.operators.parse import parse_logs
+from logweave.sources.tables import read_event_log, read_table
 from logweave.session import scratch_path
 
+
 def _event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_event_log(spark, f"{tables_dir.rstrip('/')}/event_log.parquet")
 
+
 def dedupe_event_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the event log without replayed duplicates and empty records."""
     out = out or scratch_path(spark, "deduped-event-log")
     write_event_log(E.dedupe_records(_event_log(spark, tables_dir)), out)
     return read_event_log(spark, out)
 
+
 def compact_by_date(df: DataFrame, out: str, files_per_date: int = 1) -> None:
     """Rewrite records laid out by ``date`` with at most ``files_per_date`` files a day.
 
@@ -35,12 +39,14 @@ def compact_by_date(df: DataFrame, out: str, files_per_date: int = 1) -> None:
         spread = df.repartition("date", salt)
     write_event_log(spread, out, partition_by=["date"])
 
+
 def compact_event_log_by_date(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the event log as one folder per date, one file per folder."""
     out = out or scratch_path(spark, "event-log-by-date")
     compact_by_date(_event_log(spark, tables_dir), out)
     return read_event_log(spark, out)
 
+
 def append_event_log_twice(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Append the whole event log twice to a new folder; nothing is deduplicated."""
     out = out or scratch_path(spark, "appended-event-log")
@@ -49,6 +55,7 @@ def append_event_log_twice(spark: SparkSession, tables_dir: str, out: str | None
     append_event_log(batch, out)
     return read_event_log(spark, out)
 
+
 def limit_output_files(spark: SparkSession, tables_dir: str, out: str | None = None, max_files: int = 1) -> DataFrame:
     """Write the event log with at most ``max_files`` files; rows unchanged."""
     out = out or scratch_path(spark, "capped-event-log")
@@ -76,8 +83,5 @@ def merge_new_records(spark: SparkSession, table_path: str, records: DataFrame)
 
 def merge_parsed_into_event_log(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
     """Merge the records parsed from ``log_lines`` into the event log at ``table_path``."""
-    from logweave.operators.parse import parse_logs
-    from logweave.sources.tables import read_table
-
     records = parse_logs(read_table(spark, tables_dir, "log_lines"))
     return merge_new_records(spark, table_path, records)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweave.functions.args import args_map
 from logweave.operators import users as U
 from logweave.operators.parse import parse_fields
-from logweave.plans.lines import _ARGS_MAP, _PARSED_CTE
+from logweave.plans.lines import ARGS_MAP_SQL_EXPR, PARSED_LINES_CTE
 from logweave.sources.tables import computed_once, read_table
 
 
@@ -55,8 +55,8 @@ def contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-_USER_CALLS_CTE = _PARSED_CTE + f""", calls AS (
-  SELECT file_id, line_no, ts, methodName, {_ARGS_MAP} AS args FROM parsed WHERE methodName IS NOT NULL
+_USER_CALLS_CTE = PARSED_LINES_CTE + f""", calls AS (
+  SELECT file_id, line_no, ts, methodName, {ARGS_MAP_SQL_EXPR} AS args FROM parsed WHERE methodName IS NOT NULL
 ), uc AS (
   SELECT *, element_at(args, 'userId')[1] AS user_id FROM calls
 )

@@ -30,6 +30,29 @@ def skip_empty(action: BatchAction) -> BatchAction:
     return guarded
 
 
+def for_each_batch(
+    stream: DataFrame,
+    action: BatchAction,
+    checkpoint: str | None = None,
+    interval: float | None = 10,
+    name: str | None = None,
+    skip_empty_batches: bool = True,
+) -> StreamingQuery:
+    """Run a batch action on every micro-batch of a stream.
+
+    ``action(batch_df, batch_id)`` sees each micro-batch as a plain DataFrame.
+    Without a checkpoint a restart starts from scratch; with one, a batch that
+    failed is replayed with the same id, so actions should be idempotent per id.
+    """
+    fn = skip_empty(action) if skip_empty_batches else action
+    writer = stream.writeStream.foreachBatch(fn)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return with_trigger(writer, interval).start()
+
+
 def write_batch_report(report: DataFrame, path: str, batch_id: int) -> None:
     report.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
         f"{path.rstrip('/')}/batch={batch_id}"
@@ -49,10 +72,7 @@ def start_report(
     def action(batch: DataFrame, batch_id: int) -> None:
         write_batch_report(report(batch, batch_id), path, batch_id)
 
-    writer = stream.writeStream.foreachBatch(skip_empty(action)).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    return with_trigger(writer, interval).start()
+    return for_each_batch(stream, action, checkpoint, interval, name)
 
 
 def read_reports(spark: SparkSession, path: str, schema: str) -> DataFrame:
