@@ -110,7 +110,7 @@ def render_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.render_records(_event_log(spark, tables_dir))
 
 
-# --- DuckDB reference queries -------------------------------------------------
+# --- DuckDB SQL computing the same results ----------------------------------
 _FLAT_ARGS = (
     "array_to_string(list_transform(list_sort(map_entries(args)), lambda e: e.key || '=' || e.value), ',')"
 )

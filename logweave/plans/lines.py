@@ -111,7 +111,7 @@ def log_template_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.log_template_clusters(_lines(spark, tables_dir))
 
 
-# --- DuckDB reference queries -------------------------------------------------
+# --- DuckDB SQL computing the same results ----------------------------------
 # The grammar in RE2 syntax: RE2's \s lacks \v and its '.' only excludes \n,
 # so whitespace and the payload's characters are spelled out.
 _WS = r"[ \t\n\x0B\f\r]"

@@ -2,6 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweave.operators.settings import (
+    DEFAULT_APP_NAME,
+    DEFAULT_BATCH_INTERVAL_S,
+    DEFAULT_CHECKPOINT_DIR,
+    DEFAULT_OUTPUT_FILES,
+    DEFAULT_OUTPUT_PATH,
+)
 from logweave.operators.settings import resolve_job_settings as resolve
 from logweave.sources.tables import read_table
 
@@ -11,7 +18,7 @@ def resolve_job_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve(read_table(spark, tables_dir, "job_settings"))
 
 
-RESOLVE_JOB_SETTINGS_SQL = r"""
+RESOLVE_JOB_SETTINGS_SQL = rf"""
 WITH latest AS (
   SELECT profile, name, regexp_replace(arg_max(value, line_no), '^[ \t\f]+', '') AS value
   FROM job_settings WHERE value IS NOT NULL GROUP BY profile, name
@@ -27,15 +34,15 @@ WITH latest AS (
   GROUP BY d.profile
 ), t AS (
   SELECT *,
-    CASE WHEN bi IS NULL THEN 10 WHEN regexp_full_match(bi, '[+-]?[0-9]+') THEN TRY_CAST(bi AS INT) END AS bis,
-    CASE WHEN oc IS NULL THEN 1 WHEN regexp_full_match(oc, '[+-]?[0-9]+') THEN TRY_CAST(oc AS INT) END AS ocs
+    CASE WHEN bi IS NULL THEN {DEFAULT_BATCH_INTERVAL_S} WHEN regexp_full_match(bi, '[+-]?[0-9]+') THEN TRY_CAST(bi AS INT) END AS bis,
+    CASE WHEN oc IS NULL THEN {DEFAULT_OUTPUT_FILES} WHEN regexp_full_match(oc, '[+-]?[0-9]+') THEN TRY_CAST(oc AS INT) END AS ocs
   FROM p
 )
-SELECT profile, coalesce(app, 'SparkFlumeStreaming') AS app_name,
+SELECT profile, coalesce(app, '{DEFAULT_APP_NAME}') AS app_name,
        CASE WHEN ck IS NULL THEN true ELSE lower(ck) = 'true' END AS checkpoint_enabled,
-       coalesce(ckdir, 'hdfs://localhost:9000/user/flume-spark/checkpoint') AS checkpoint_dir,
+       coalesce(ckdir, '{DEFAULT_CHECKPOINT_DIR}') AS checkpoint_dir,
        bis AS batch_interval_s, ocs AS output_files,
-       coalesce(outp, 'hdfs://localhost:9000/user/flume-spark/eventlog') AS output_path,
+       coalesce(outp, '{DEFAULT_OUTPUT_PATH}') AS output_path,
        coalesce(bis >= 1 AND ocs >= 1, false) AS valid
 FROM t
 """

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows."""
+"""Every job that has DuckDB SQL beside it returns exactly the SQL's rows."""
 
 import os
 
