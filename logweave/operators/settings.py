@@ -69,3 +69,27 @@ def resolve_job_settings(entries: DataFrame) -> DataFrame:
         F.coalesce(F.col(f"`{OUTPUT_PATH_KEY}`"), F.lit(DEFAULT_OUTPUT_PATH)).alias("output_path"),
         F.coalesce((interval >= 1) & (files >= 1), F.lit(False)).alias("valid"),
     )
+
+
+class InvalidSettings(ValueError):
+    """A settings profile the ingestion job cannot start with."""
+
+
+def ingest_arguments(profile) -> dict:
+    """Keyword arguments for :func:`logweave.streaming.ingest.ingest_stream` from one resolved profile.
+
+    ``profile`` is a row of :func:`resolve_job_settings`.  The output path
+    becomes the table path, the checkpoint folder is used only when
+    checkpointing is enabled (``None`` selects the per-batch mode), the batch
+    interval and the output file cap carry over, and the app name names the
+    query.  An invalid profile is refused.
+    """
+    if not profile["valid"]:
+        raise InvalidSettings(f"profile {profile['profile']!r} cannot start the job")
+    return {
+        "path": profile["output_path"],
+        "checkpoint": profile["checkpoint_dir"] if profile["checkpoint_enabled"] else None,
+        "interval": profile["batch_interval_s"],
+        "max_files": profile["output_files"],
+        "name": profile["app_name"],
+    }

@@ -1,9 +1,13 @@
 """Settings profiles resolved with defaults and validity."""
 
+import pytest
+
 from logweave.operators.settings import (
     DEFAULT_APP_NAME,
     DEFAULT_CHECKPOINT_DIR,
     DEFAULT_OUTPUT_PATH,
+    InvalidSettings,
+    ingest_arguments,
     resolve_job_settings,
 )
 
@@ -36,3 +40,12 @@ def test_profiles(spark):
     assert (e.app_name, e.checkpoint_enabled, e.checkpoint_dir, e.batch_interval_s, e.output_files, e.output_path, e.valid) == (
         DEFAULT_APP_NAME, True, DEFAULT_CHECKPOINT_DIR, 10, 1, DEFAULT_OUTPUT_PATH, True,
     )
+
+
+def test_profiles_become_job_arguments(spark):
+    df = spark.createDataFrame(ENTRIES, "profile string, line_no int, name string, value string")
+    got = {r.profile: r for r in resolve_job_settings(df).collect()}
+    args = ingest_arguments(got["p"])
+    assert args == {"path": DEFAULT_OUTPUT_PATH, "checkpoint": DEFAULT_CHECKPOINT_DIR, "interval": 7, "max_files": 3, "name": "Name "}
+    with pytest.raises(InvalidSettings):
+        ingest_arguments(got["bad"])
