@@ -195,3 +195,14 @@ def test_drain_counts_what_passed(spark, scratch):
     _land_events(spark, landing, [(i, t, None, bytearray(b"b")) for i in range(3)], "b")
     got = drain_stream(read_event_stream(spark, landing, max_files_per_trigger=1, body_only=True), interval=None).collect()[0]
     assert got.events_seen == 8 and got.batches == 2
+
+
+def test_no_checkpoint_mode_through_the_main_entry(spark, scratch):
+    landing, table, quarantine = (os.path.join(scratch, x) for x in ("landing", "table", "quarantine"))
+    land(landing, FILES)
+    (q,) = ingest_stream(read_log_lines(spark, landing), table, None, quarantine_path=quarantine, interval=None)
+    q.awaitTermination()
+    expected = all_lines(spark, FILES)
+    assert rows(read_event_log(spark, table)) == rows(parse_logs(expected))
+    got = sorted(r.line for r in read_log_lines(spark, quarantine, streaming=False).collect())
+    assert got == sorted(r.line for r in rejected_lines(expected).collect())
