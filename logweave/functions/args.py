@@ -53,6 +53,43 @@ def args_map(payload: Column) -> Column:
     )
 
 
+def pair_keys(payload: Column) -> Column:
+    """Keys of the payload's pairs, left to right (NULL for a NULL payload)."""
+    return F.regexp_extract_all(payload, F.lit(ARG_PAIR_PATTERN), 1)
+
+
+def pair_values(payload: Column) -> Column:
+    """Values of the payload's pairs, aligned with :func:`pair_keys`."""
+    return F.regexp_extract_all(payload, F.lit(ARG_PAIR_PATTERN), 2)
+
+
+def map_from_pairs(keys: Column, values: Column) -> Column:
+    """The argument map from aligned key and value arrays; a later key wins.
+
+    When no key repeats (the common case) the arrays become a map directly,
+    inside generated code.  Only payloads with a repeated key take the fold of
+    :func:`args_map`.  ``keys`` and ``values`` should be column references.
+    """
+    has_repeats = F.size(F.array_distinct(keys)) != F.size(keys)
+    sorted_pairs = F.sort_array(
+        F.zip_with(
+            F.transform(keys, lambda k, i: F.struct(k.alias("key"), (-i).alias("neg_pos"))),
+            values,
+            lambda kp, v: F.struct(kp["key"].alias("key"), kp["neg_pos"].alias("neg_pos"), v.alias("value")),
+        )
+    )
+    winners = F.transform(
+        F.array(sorted_pairs),
+        lambda arr: F.filter(
+            arr, lambda p, i: F.coalesce(F.get(arr, i - 1)["key"] != p["key"], F.lit(True))
+        ),
+    )[0]
+    folded = F.map_from_entries(
+        F.transform(winners, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value")))
+    )
+    return F.when(has_repeats, folded).otherwise(F.map_from_arrays(keys, values))
+
+
 def args_sort_key(args: Column) -> Column:
     """A comparable, order-free form of an argument map: its entries sorted.
 

@@ -47,6 +47,24 @@ def is_valid_line(line: Column) -> Column:
     return F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
 
 
+def rewrite_groups(line: Column) -> Column:
+    """The line's groups joined by line feeds, or the line unchanged if it does not match.
+
+    For a matching line the result always differs from the line: without a
+    call it ends in two line feeds (empty method and payload) while the line
+    ends in a hex digit; with a call the braces are dropped, so it is shorter
+    than the line could be.  Hence ``rewrite_groups(line) != line`` is exactly
+    :func:`is_valid_line` (NULL for a NULL line), and one regex pass both
+    validates and extracts.
+    """
+    return F.regexp_replace(line, LOG_LINE_PATTERN, _PARTS_TEMPLATE)
+
+
+def split_groups(rewritten: Column) -> Column:
+    """``array(stamp, level, type, requestId, method, payload)`` from :func:`rewrite_groups`."""
+    return F.split(rewritten, _SEP)
+
+
 def line_parts(line: Column) -> Column:
     """All groups of a *valid* line from a single regex evaluation.
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import grammar as G
-from logweave.functions.args import arg_pairs, args_map
+from logweave.functions.args import arg_pairs, map_from_pairs, pair_keys, pair_values
+from logweave.schema import EVENT_LOG_COLUMNS
 from logweave.functions.stamps import log_date, log_timestamp
 from logweave.sources.tables import computed_once
 
@@ -27,8 +28,14 @@ def rejected_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def _with_parts(df: DataFrame, line: str) -> DataFrame:
-    # One projection holds the regex result so every field reads it once.
-    return valid_lines(df, line).withColumn(_PARTS, G.line_parts(F.col(line)))
+    # One regex pass per line: the rewrite both decides validity and carries
+    # the groups.  It is fenced off so the filter does not re-run it.
+    rewritten = computed_once(df, df.columns, [G.rewrite_groups(F.col(line)).alias("_rewritten")])
+    return (
+        rewritten.where(F.col("_rewritten") != F.col(line))
+        .withColumn(_PARTS, G.split_groups(F.col("_rewritten")))
+        .drop("_rewritten")
+    )
 
 
 def _part(i: int) -> Column:
@@ -94,11 +101,12 @@ def parse_logs(df: DataFrame, line: str = "line", keep: list[str] | None = None)
     and otherwise the argument map (possibly empty).
     """
     keep = list(keep or [])
-    return computed_once(
+    fields = computed_once(
         _with_parts(df, line),
         keep,
         [
-            F.when(_method().isNotNull(), args_map(_part(G.PAYLOAD))).alias("args"),
+            F.when(_method().isNotNull(), pair_keys(_part(G.PAYLOAD))).alias("_keys"),
+            pair_values(_part(G.PAYLOAD)).alias("_values"),
             log_date(_part(G.STAMP)).alias("date"),
             _part(G.TYPE).alias("eventType"),
             _part(G.LEVEL).alias("logLevel"),
@@ -106,6 +114,8 @@ def parse_logs(df: DataFrame, line: str = "line", keep: list[str] | None = None)
             _part(G.REQUEST_ID).alias("requestId"),
         ],
     )
+    args = map_from_pairs(F.col("_keys"), F.col("_values")).alias("args")
+    return computed_once(fields, keep, [args] + [F.col(c) for c in EVENT_LOG_COLUMNS[1:]])
 
 
 def explode_arg_pairs(df: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
@@ -115,5 +125,9 @@ def explode_arg_pairs(df: DataFrame, payload: str = "payload", keep: list[str] |
 
 
 def with_args_map(df: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
-    """The argument map of each payload."""
-    return computed_once(df, list(keep or []), [args_map(F.col(payload)).alias("args")])
+    """``keep`` columns and the argument map of each payload (NULL payload, NULL map)."""
+    keep = list(keep or [])
+    pairs = computed_once(
+        df, keep, [pair_keys(F.col(payload)).alias("_keys"), pair_values(F.col(payload)).alias("_values")]
+    )
+    return computed_once(pairs, keep, [map_from_pairs(F.col("_keys"), F.col("_values")).alias("args")])

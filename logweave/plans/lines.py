@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.args import args_map as args_map_of
 from logweave.operators import lines as L
 from logweave.operators import parse as P
 from logweave.sources.tables import read_table
@@ -58,7 +57,7 @@ def arg_pairs_exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def args_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The argument map of each valid line with a call; later repeats win."""
     calls = P.extract_call(_lines(spark, tables_dir)).where(F.col("methodName").isNotNull())
-    return calls.select(*POS, args_map_of(F.col("payload")).alias("args"))
+    return P.with_args_map(calls, keep=POS)
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.args import args_map
 from logweave.operators import users as U
-from logweave.operators.parse import parse_fields
+from logweave.operators.parse import parse_fields, with_args_map
 from logweave.plans.lines import ARGS_MAP_SQL_EXPR, PARSED_LINES_CTE
-from logweave.sources.tables import computed_once, read_table
+from logweave.sources.tables import read_table
 
 
 def user_calls(lines: DataFrame) -> DataFrame:
     """Valid calls with their argument map, time and position."""
     calls = parse_fields(lines).where(F.col("methodName").isNotNull())
-    return computed_once(
-        calls, ["file_id", "line_no", "ts", "methodName"], [args_map(F.col("payload")).alias("args")]
-    )
+    return with_args_map(calls, keep=["file_id", "line_no", "ts", "methodName"])
 
 
 def _calls_with_user(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def test_each_regex_runs_once_per_line(spark, small_tables):
     opt = _optimized(lines.parse_log_lines(spark, small_tables))
     assert opt.count("regexp_replace") == 1
     assert opt.count("regexp_extract_all") == 2
-    # Both pair scans are the direct inputs of zip_with, not inside a lambda.
-    assert "zip_with(regexp_extract_all(" in opt
+    # The pair arrays are computed once and only then folded into the map.
+    assert "map_from_arrays(_keys" in opt
 
 
 def test_date_range_is_pushed_to_the_scan(spark, small_tables):
