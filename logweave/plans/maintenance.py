@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logweave.operators import eventlog as E
 from logweave.sources.sinks import append_event_log, write_event_log
 from logweave.operators.parse import parse_logs
-from logweave.sources.tables import read_event_log, read_table
+from logweave.sources.tables import read_event_log, read_table, spread
 from logweave.session import scratch_path
 
 
@@ -59,7 +59,8 @@ def append_event_log_twice(spark: SparkSession, tables_dir: str, out: str | None
 def limit_output_files(spark: SparkSession, tables_dir: str, out: str | None = None, max_files: int = 1) -> DataFrame:
     """Write the event log with at most ``max_files`` files; rows unchanged."""
     out = out or scratch_path(spark, "capped-event-log")
-    write_event_log(_event_log(spark, tables_dir), out, max_files=max_files)
+    # Spread first so the cap is what gathers the rows, not the input layout.
+    write_event_log(spread(_event_log(spark, tables_dir)), out, max_files=max_files)
     return read_event_log(spark, out)
 
 
