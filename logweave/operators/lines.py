@@ -239,3 +239,57 @@ def log_template_clusters(lines: DataFrame) -> DataFrame:
             F.min("line").alias("example"),
         )
     )
+
+
+def hourly_error_share(lines: DataFrame) -> DataFrame:
+    """Valid lines and error-level lines per hour of their own stamp.
+
+    An incident shows as hours whose error share stands far above the rest.
+    """
+    parsed = parse_fields(lines).select(F.date_trunc("hour", "ts").alias("hour"), "logLevel")
+    return (
+        parsed.groupBy("hour")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.coalesce(F.col("logLevel").rlike(r"(?i)\Aerror\z"), F.lit(False))).alias("errors"),
+        )
+        .withColumn("error_share", F.col("errors").cast("double") / F.col("lines"))
+    )
+
+
+def host_health(lines: DataFrame, files: DataFrame, late_after_s: float = 10800) -> DataFrame:
+    """One row per shipping host: what it landed and how clean it was.
+
+    Files, empty files and resent copies; lines, rejected lines and lines that
+    landed more than ``late_after_s`` seconds after their stamp, with shares.
+    Everything is aggregated per file first, so the per-host step only sees one
+    row per file.
+    """
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(~G.is_valid_line(F.col("line"))).alias("_rejected"),
+    )
+    late = (
+        late_lines(lines, files, late_after_s).groupBy("file_id").agg(F.count(F.lit(1)).alias("_late"))
+    )
+    resent = resent_files(lines, files).select("file_id", F.lit(1).alias("_resent"))
+    f = (
+        files.select("file_id", "host")
+        .join(per_file, "file_id", "left")
+        .join(late, "file_id", "left")
+        .join(resent, "file_id", "left")
+    )
+    n = F.coalesce(F.col("_lines"), F.lit(0))
+    return (
+        f.groupBy("host")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if(n == 0).alias("empty_files"),
+            F.count(F.col("_resent")).alias("resent_files"),
+            F.sum(n).cast("bigint").alias("lines"),
+            F.sum(F.coalesce(F.col("_rejected"), F.lit(0))).cast("bigint").alias("rejected"),
+            F.sum(F.coalesce(F.col("_late"), F.lit(0))).cast("bigint").alias("late_lines"),
+        )
+        .withColumn("reject_share", F.when(F.col("lines") > 0, F.col("rejected") / F.col("lines")))
+        .withColumn("late_share", F.when(F.col("lines") > 0, F.col("late_lines") / F.col("lines")))
+    )

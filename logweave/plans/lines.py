@@ -110,6 +110,16 @@ def log_template_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.log_template_clusters(_lines(spark, tables_dir))
 
 
+def hourly_error_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines, error-level lines and their share per hour of the stamp."""
+    return L.hourly_error_share(_lines(spark, tables_dir))
+
+
+def host_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shipping host: files, empty and resent files, rejected and late lines."""
+    return L.host_health(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
 # --- DuckDB SQL computing the same results ----------------------------------
 # The grammar in RE2 syntax: RE2's \s lacks \v and its '.' only excludes \n,
 # so whitespace and the payload's characters are spelled out.
@@ -234,3 +244,30 @@ WITH content AS (
 )
 SELECT file_id, original_id FROM ranked WHERE file_id <> original_id
 """
+
+HOURLY_ERROR_SHARE_SQL = PARSED_LINES_CTE + """
+SELECT date_trunc('hour', ts) AS hour, count(*) AS lines,
+       count(*) FILTER (WHERE lower(logLevel) = 'error') AS errors,
+       (count(*) FILTER (WHERE lower(logLevel) = 'error')) / count(*) AS error_share
+FROM parsed GROUP BY 1
+"""
+
+HOST_HEALTH_REPORT_SQL = PARSED_LINES_CTE + f""", per_file AS (
+  SELECT file_id, count(*) AS n,
+         count(*) FILTER (WHERE NOT coalesce(regexp_full_match(line, '{_LINE_RE2}'), false)) AS rej
+  FROM log_lines GROUP BY file_id
+), late AS (
+  SELECT p.file_id, count(*) AS late FROM parsed p JOIN landed_files l ON p.file_id = l.file_id
+  WHERE {_LAG} > 10800 GROUP BY p.file_id
+), resent AS ({RESENT_FILES_SQL})
+SELECT f.host, count(*) AS files, count(*) FILTER (WHERE coalesce(pf.n, 0) = 0) AS empty_files,
+       count(r.file_id) AS resent_files, CAST(coalesce(sum(pf.n), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(pf.rej), 0) AS BIGINT) AS rejected, CAST(coalesce(sum(lt.late), 0) AS BIGINT) AS late_lines,
+       CASE WHEN coalesce(sum(pf.n), 0) > 0 THEN sum(pf.rej) / sum(pf.n) END AS reject_share,
+       CASE WHEN coalesce(sum(pf.n), 0) > 0 THEN coalesce(sum(lt.late), 0) / sum(pf.n) END AS late_share
+FROM landed_files f
+LEFT JOIN per_file pf ON f.file_id = pf.file_id
+LEFT JOIN late lt ON f.file_id = lt.file_id
+LEFT JOIN resent r ON f.file_id = r.file_id
+GROUP BY f.host
+"""

@@ -38,6 +38,8 @@ JOBS = [
     (lines.landing_lag_by_host_day, lines.LANDING_LAG_BY_HOST_DAY_SQL),
     (lines.repeated_lines_report, lines.REPEATED_LINES_REPORT_SQL),
     (lines.resent_files, lines.RESENT_FILES_SQL),
+    (lines.hourly_error_share, lines.HOURLY_ERROR_SHARE_SQL),
+    (lines.host_health_report, lines.HOST_HEALTH_REPORT_SQL),
     (users.method_transitions, users.METHOD_TRANSITIONS_SQL),
     (users.user_sessions, users.USER_SESSIONS_SQL),
     (events.redelivered_events, events.REDELIVERED_EVENTS_SQL),
