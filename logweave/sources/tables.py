@@ -60,18 +60,25 @@ def read_log_lines(
     streaming: bool = True,
     max_files_per_trigger: int | None = None,
     with_file: bool = False,
+    options: dict | None = None,
 ) -> DataFrame:
     """One row per line of the text files under ``path``.
 
     Lines are split on ``\\n`` only, so a carriage return stays in its line.
     The stream follows the folder: every complete file landed there is read
     once, oldest first.  ``with_file`` adds ``file_path``, the file a line came
-    from.  Set ``max_files_per_trigger`` to bound the size of one micro-batch.
+    from.  Set ``max_files_per_trigger`` to bound the size of one micro-batch
+    (a backlog is otherwise read in one batch).  ``options`` go to Spark's file
+    source as they are, e.g. ``cleanSource``/``sourceArchiveDir`` to move
+    processed files out of a landing folder that would otherwise grow without
+    bound, or ``maxFileAge``.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(LINE).option("lineSep", "\n")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     df = reader.text(path)
     if with_file:
         df = df.select("line", F.col("_metadata.file_path").alias("file_path"))
@@ -84,6 +91,7 @@ def read_event_stream(
     streaming: bool = True,
     max_files_per_trigger: int | None = None,
     body_only: bool = False,
+    options: dict | None = None,
 ) -> DataFrame:
     """Pushed events landed as Parquet files under ``path``.
 
@@ -94,5 +102,7 @@ def read_event_stream(
     reader = reader.schema(AGENT_EVENT)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     df = reader.parquet(path)
     return df.select("body") if body_only else df
