@@ -23,11 +23,7 @@ from pyspark.sql import functions as F
 
 # The full-line grammar.  Groups: 1 stamp, 2 level, 3 event type, 4 request id,
 # 5 optional call, 6 method name, 7 payload between the braces.
-LOG_LINE_PATTERN = (
-    r"\A(\d{17})\s+(\w+)\s*-?\s*(R|\d+)\s+"
-    r"([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"
-    r"(\s+(\w+)\s*-?\s*\{(.*?)\})?\z"
-)
+LOG_LINE_PATTERN = r"\A(\d{17})\s+(\w+)\s*-?\s*(R|\d+)\s+([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})(\s+(\w+)\s*-?\s*\{(.*?)\})?\z"
 
 # One key-value pair inside a payload; pairs are found left to right and
 # everything between them is skipped.
