@@ -2,7 +2,11 @@
 
 They take any DataFrame with a string column of log lines (a table or a stream)
 and keep its other columns, so positions such as ``file_id``/``line_no`` travel
-along.  Parsing is a narrow Filter + Project: no shuffle and no Python.
+along.  Parsing is narrow: no shuffle and no Python.  Each line goes through
+one regex rewrite that both validates it and carries its groups; the fields
+derived from it are emitted through one-row generators (see
+:func:`logweave.sources.tables.computed_once`) so later filters on them are not
+rewritten into the scan, where they would repeat the parse.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +14,8 @@ from pyspark.sql import functions as F
 
 from logweave.functions import grammar as G
 from logweave.functions.args import arg_pairs, map_from_pairs, pair_keys, pair_values
-from logweave.schema import EVENT_LOG_COLUMNS
 from logweave.functions.stamps import log_date, log_timestamp
+from logweave.schema import EVENT_LOG_COLUMNS
 from logweave.sources.tables import computed_once
 
 _PARTS = "_parts"
@@ -106,7 +110,7 @@ def parse_logs(df: DataFrame, line: str = "line", keep: list[str] | None = None)
         keep,
         [
             F.when(_method().isNotNull(), pair_keys(_part(G.PAYLOAD))).alias("_keys"),
-            pair_values(_part(G.PAYLOAD)).alias("_values"),
+            F.when(_method().isNotNull(), pair_values(_part(G.PAYLOAD))).alias("_values"),
             log_date(_part(G.STAMP)).alias("date"),
             _part(G.TYPE).alias("eventType"),
             _part(G.LEVEL).alias("logLevel"),
