@@ -101,12 +101,14 @@ def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: str = "hour")
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    ``edges`` has string columns ``src`` and ``dst`` (undirected).  Labels are
-    propagated along edges with a min-aggregation, then shortcut through the
-    label's own label, until nothing changes; each
+    ``edges`` has string columns ``src`` and ``dst`` (undirected).  Each round
+    offers every vertex its neighbours' labels (a min-aggregation), then
+    shortcuts through the label's own label, until no label changes.  Every
     round is checkpointed under the session's checkpoint folder, so lineage
-    stays short and a lost executor only recomputes one round.  A hub vertex
-    only skews the join on its own key, which adaptive execution splits.
+    stays short and a lost executor only recomputes one round; the round also
+    carries each vertex's previous label, so the convergence test only reads
+    the checkpoint.  A hub vertex only skews the join on its own key, which
+    adaptive execution splits.
     """
     und = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     vertices = und.select(F.col("src").alias("id")).union(und.select(F.col("dst").alias("id"))).distinct()
@@ -122,25 +124,24 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iterations):
         offered = directed.join(labels, directed["src"] == labels["id"]).select(
-            directed["dst"].alias("id"), labels["label"].alias("label")
+            directed["dst"].alias("id"), labels["label"].alias("label"), F.lit(None).cast("string").alias("_old")
+        )
+        hooked = (
+            labels.select("id", "label", F.col("label").alias("_old"))
+            .unionByName(offered)
+            .groupBy("id")
+            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         )
-        hooked = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         # Shortcut: a vertex adopts its label's label (labels never exceed ids),
         # which halves long label chains every round.
         parent = hooked.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
         updated = (
             hooked.join(parent, hooked["label"] == parent["_pid"], "left")
-            .select("id", F.least("label", F.coalesce("_plabel", "label")).alias("label"))
+            .select("id", F.least("label", F.coalesce("_plabel", "label")).alias("label"), "_old")
             .checkpoint()
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        labels = updated.select("id", "label")
+        if updated.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
