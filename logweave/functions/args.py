@@ -100,8 +100,14 @@ def args_sort_key(args: Column) -> Column:
 
 
 def flatten_args(args: Column) -> Column:
-    """``k=v`` pairs sorted by key and joined by commas; NULL stays NULL."""
+    """``k=v`` pairs sorted by key and joined by commas; NULL stays NULL.
+
+    A NULL value inside the map prints as ``null``.
+    """
     return F.array_join(
-        F.transform(args_sort_key(args), lambda e: F.concat(e["key"], F.lit("="), e["value"])),
+        F.transform(
+            args_sort_key(args),
+            lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit("null"))),
+        ),
         ",",
     )

@@ -59,7 +59,10 @@ def render_record(
     args_text = F.concat(
         F.lit("{"),
         F.array_join(
-            F.transform(args_sort_key(args), lambda e: F.concat(e["key"], F.lit("="), e["value"])),
+            F.transform(
+                args_sort_key(args),
+                lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit("null"))),
+            ),
             ", ",
         ),
         F.lit("}"),

@@ -112,7 +112,7 @@ def render_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB SQL computing the same results ----------------------------------
 _FLAT_ARGS = (
-    "array_to_string(list_transform(list_sort(map_entries(args)), lambda e: e.key || '=' || e.value), ',')"
+    "array_to_string(list_transform(list_sort(map_entries(args)), lambda e: e.key || '=' || coalesce(e.value, 'null')), ',')"
 )
 _USER = "element_at(args, 'userId')[1]"
 
@@ -206,7 +206,7 @@ SELECT 'EventLog [' || chr(10)
     || ' requestId: ' || coalesce(requestId, 'null') || chr(10)
     || ' methodName: ' || coalesce(methodName, 'null') || chr(10)
     || ' args: ' || coalesce('{' || array_to_string(list_transform(list_sort(map_entries(args)),
-                                   lambda e: e.key || '=' || e.value), ', ') || '}', 'null') || chr(10)
+                                   lambda e: e.key || '=' || coalesce(e.value, 'null')), ', ') || '}', 'null') || chr(10)
     || ']' || chr(10) AS text
 FROM event_log
 """

@@ -72,6 +72,7 @@ def test_render_layout(spark):
             (None, dt.date(2017, 2, 1), "18", "INFO", None, "13f68000-e8c2-11e6-aeba-816202914bb1"),
             ({"b": "2", "a": "1"}, dt.date(2026, 3, 5), "R", "warn", "ping", "x"),
             ({}, None, None, None, None, None),
+            ({"k": None, "a": "1"}, None, None, None, None, None),
         ],
         "args map<string,string>, date date, eventType string, logLevel string, methodName string, requestId string",
     )
@@ -82,3 +83,4 @@ def test_render_layout(spark):
     )
     assert " args: {a=1, b=2}\n" in texts[1]
     assert texts[2].endswith(" methodName: null\n args: {}\n]\n") and " date: null\n" in texts[2]
+    assert " args: {a=1, k=null}\n" in texts[3]
