@@ -253,12 +253,17 @@ def dedupe_records(df: DataFrame) -> DataFrame:
 
 
 def new_records_only(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Distinct incoming records that equal no stored record (null-safe, maps by pairs)."""
+    """Distinct incoming records that equal no stored record (null-safe, maps by pairs).
+
+    Both sides are made distinct before the anti join.  ``dropDuplicates`` is
+    combined map-side, so a record the table holds many times (a replayed
+    batch) reaches the join as one row instead of loading one join task.
+    """
     def keyed(df):
         return df.select(*EVENT_LOG_COLUMNS).withColumn("_args_key", args_sort_key(F.col("args")))
 
     cols = ["_args_key"] + [c for c in EVENT_LOG_COLUMNS if c != "args"]
     inc = keyed(incoming).dropDuplicates(cols)
-    old = keyed(stored).select(*[F.col(c).alias(f"_old_{c}") for c in cols])
+    old = keyed(stored).dropDuplicates(cols).select(*[F.col(c).alias(f"_old_{c}") for c in cols])
     cond = [inc[c].eqNullSafe(old[f"_old_{c}"]) for c in cols]
     return inc.join(old, cond, "left_anti").select(*EVENT_LOG_COLUMNS)

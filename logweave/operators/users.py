@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.stamps import micros_between
+from logweave.session import use_checkpoint_root
 
 ORDER = ["ts", "file_id", "line_no"]
 
@@ -110,6 +111,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     the checkpoint.  A hub vertex only skews the join on its own key, which
     adaptive execution splits.
     """
+    use_checkpoint_root(edges.sparkSession)
     und = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     vertices = und.select(F.col("src").alias("id")).union(und.select(F.col("dst").alias("id"))).distinct()
     links = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweave.operators import users as U
 from logweave.operators.parse import parse_fields, with_args_map
 from logweave.plans.lines import ARGS_MAP_SQL_EXPR, PARSED_LINES_CTE
+from logweave.session import use_checkpoint_root
 from logweave.sources.tables import read_table
 
 
@@ -23,6 +24,7 @@ def _calls_with_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     writing them once to the checkpoint folder beats parsing every line twice,
     and it also cuts the lineage a lost executor would have to replay.
     """
+    use_checkpoint_root(spark)
     calls = user_calls(read_table(spark, tables_dir, "log_lines", parallel=True))
     with_user = calls.withColumn("user_id", F.try_element_at("args", F.lit("userId"))).where(
         F.col("user_id").isNotNull()

@@ -21,6 +21,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoint_root(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's checkpoint folder.
+
+    ``checkpoint()`` uses the context's folder; when only the session setting
+    names one, the context is pointed at it.  Nothing is guessed: with neither
+    set this raises, like :func:`checkpoint_root`.
+    """
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/logweave-{name}-{uuid.uuid4().hex[:12]}"

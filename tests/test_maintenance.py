@@ -68,3 +68,15 @@ def test_merge_adds_only_new_records_and_is_idempotent(spark, scratch):
     assert first.count() == 4 + 2
     second = M.merge_new_records(spark, table, incoming)
     assert rows(second) == rows(first)
+
+
+def test_merge_collapses_repeated_stored_records_before_the_join(spark):
+    # A replayed batch: the first stored record appears many times.
+    stored = spark.createDataFrame(RECORDS[:1] * 200 + RECORDS[1:4], EVENT_LOG)
+    incoming = spark.createDataFrame(RECORDS + RECORDS[:1], EVENT_LOG)
+    fresh = new_records_only(stored, incoming)
+    assert rows(fresh) == rows(spark.createDataFrame(RECORDS[5:7], EVENT_LOG))
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.index("Join LeftAnti")
+    # Both join inputs are aggregates (the distinct records), not raw scans.
+    assert plan.count("Aggregate", join_at) >= 2
