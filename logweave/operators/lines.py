@@ -193,19 +193,41 @@ def reject_reason(line: Column) -> Column:
     return F.when(~G.is_valid_line(line), expr)
 
 
-def reject_reason_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Rejected lines per landing host and first broken rule."""
+def _reasons_per_file(lines: DataFrame) -> DataFrame:
+    # Counted per file first, so the join with the files sees one row per
+    # file and reason, however many lines a hot file or host holds.
     rejected = lines.where(~G.is_valid_line(F.col("line"))).select(
         "file_id", reject_reason(F.col("line")).alias("reason")
     )
-    per_file = rejected.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return rejected.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def reject_reason_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Rejected lines per landing host and first broken rule."""
     return (
-        per_file.join(files.select("file_id", "host"), "file_id", "left")
+        _reasons_per_file(lines)
+        .join(files.select("file_id", "host"), "file_id", "left")
         .groupBy("host", "reason")
         .agg(F.sum("lines").cast("bigint").alias("lines"))
     )
 
 
+def reject_reasons_by_host_day(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Rejected lines per landing host, landing day and first broken rule.
+
+    A shipper that starts sending foreign output shows up as a reason that
+    appears on its host from one landing day on.  Lines of a file missing from
+    ``files`` count under a NULL host and day.
+    """
+    landed = files.select("file_id", "host", F.to_date("landed_at").alias("day"))
+    return (
+        _reasons_per_file(lines)
+        .join(landed, "file_id", "left")
+        .groupBy("host", "day", "reason")
+        .agg(F.sum("lines").cast("bigint").alias("lines"))
+    )
+
+
 # Variable parts of foreign log output, replaced by placeholders in this order
 # (specific forms first, so a UUID is not read as hex and digits).
 _TEMPLATE_RULES = [

@@ -105,6 +105,11 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.reject_reason_counts(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def quarantine_reasons_by_host_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per host, landing day and first grammar rule broken."""
+    return L.reject_reasons_by_host_day(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
 def log_template_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Templates of the rejected lines: what foreign output pollutes the logs."""
     return L.log_template_clusters(_lines(spark, tables_dir))

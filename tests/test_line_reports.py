@@ -8,6 +8,7 @@ from logweave.operators.lines import (
     log_template_clusters,
     reject_reason,
     reject_reason_counts,
+    reject_reasons_by_host_day,
     resent_files,
 )
 
@@ -50,6 +51,30 @@ def test_reason_counts_per_host(spark):
     assert got == [("", "no 17-digit stamp", 1), ("h1", "empty line", 2)]
 
 
+def test_reasons_by_host_and_landing_day_match_a_plain_count(spark):
+    lines = [(f, n, l) for f in (1, 2, 3, 4, 5) for n, (l, _) in enumerate(REASONS)]
+    # File 5 is not in the files table; files 1 and 2 share a host and day.
+    files = [
+        (1, "h1", dt.datetime(2024, 3, 5, 23, 59, 59)),
+        (2, "h1", dt.datetime(2024, 3, 5, 0, 0, 0)),
+        (3, "h1", dt.datetime(2024, 3, 6, 0, 0, 0)),
+        (4, None, dt.datetime(2024, 3, 6, 1, 0, 0)),
+    ]
+    landed = {f: (h, t.date()) for f, h, t in files}
+    expected = {}
+    for f, n, _ in lines:
+        reason = REASONS[n][1]
+        if reason is not None:
+            key = (*landed.get(f, (None, None)), reason)
+            expected[key] = expected.get(key, 0) + 1
+    got = reject_reasons_by_host_day(
+        spark.createDataFrame(lines, "file_id bigint, line_no int, line string"),
+        spark.createDataFrame(files, "file_id bigint, host string, landed_at timestamp_ntz"),
+    )
+    assert got.columns == ["host", "day", "reason", "lines"]
+    assert {(r.host, r.day, r.reason): r.lines for r in got.collect()} == expected
+
+
 def test_templates_group_lines_that_differ_in_variables(spark):
     lines = spark.createDataFrame(
         [
