@@ -5,6 +5,11 @@ calls, so no plan partitions by user alone.  Calls are split into
 ``(user, time bucket)`` partitions; order-dependent values are computed inside
 each bucket and stitched across bucket boundaries with a small per-bucket
 summary (one row per user and bucket).
+
+Buckets are minutes by default: a month of one user's calls is split over up
+to 43,200 keys instead of 720 hourly ones, while the summary a user's
+stitching window reads stays at one row per busy minute.  Any ``date_trunc`` unit can be passed as ``bucket``; results do not
+depend on it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +25,7 @@ def _bucketed(calls: DataFrame, bucket: str) -> DataFrame:
     return calls.withColumn("_bucket", F.date_trunc(bucket, F.col("ts")))
 
 
-def method_transitions(calls: DataFrame, bucket: str = "hour") -> DataFrame:
+def method_transitions(calls: DataFrame, bucket: str = "minute") -> DataFrame:
     """Counts of each method followed by the next method of the same user.
 
     ``calls`` has ``user_id``, ``methodName``, ``ts``, ``file_id``, ``line_no``;
@@ -48,7 +53,7 @@ def method_transitions(calls: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
-def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: str = "minute") -> DataFrame:
     """Activity sessions: a silence of ``gap_minutes`` or more starts a new one.
 
     ``calls`` has ``user_id`` and ``ts``.  Returns one row per session with its

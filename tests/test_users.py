@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
+
 from logweave.operators.users import connected_components, method_transitions, user_sessions
 
 SCHEMA = "user_id string, ts timestamp_ntz, file_id bigint, line_no int, methodName string"
@@ -15,7 +17,7 @@ def _calls(seed=3, n=600):
     users = ["hot"] * 6 + ["u1", "u2", "u3", "10", "9"]
     rows = []
     for i in range(n):
-        # Gaps around the 30-minute border and across hour and day buckets.
+        # Gaps around the 30-minute border and across minute, hour and day buckets.
         minutes = rnd.choice([0, 1, 29, 30, 31, 59, 60, 61, 179, 1440]) + rnd.random()
         ts = base + dt.timedelta(minutes=rnd.randint(0, 3000) + minutes * rnd.randint(0, 1))
         rows.append((rnd.choice(users), ts, rnd.randint(1, 4), i, rnd.choice(["a", "b", "c"])))
@@ -26,10 +28,11 @@ def _calls(seed=3, n=600):
     return rows
 
 
-def test_transitions_match_brute_force(spark):
+@pytest.mark.parametrize("bucket", ["minute", "hour"])
+def test_transitions_match_brute_force(spark, bucket):
     rows = _calls()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.from_method, r.to_method): r.transitions for r in method_transitions(df).collect()}
+    got = {(r.from_method, r.to_method): r.transitions for r in method_transitions(df, bucket=bucket).collect()}
     expected = Counter()
     by_user = {}
     for u, ts, f, l, m in rows:
@@ -41,10 +44,13 @@ def test_transitions_match_brute_force(spark):
     assert got == dict(expected)
 
 
-def test_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("bucket", ["minute", "hour"])
+def test_sessions_match_brute_force(spark, bucket):
     rows = _calls()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = sorted((r.user_id, r.session_start, r.session_end, r.calls) for r in user_sessions(df).collect())
+    got = sorted(
+        (r.user_id, r.session_start, r.session_end, r.calls) for r in user_sessions(df, bucket=bucket).collect()
+    )
     expected = []
     by_user = {}
     for u, ts, *_ in rows:
