@@ -6,7 +6,9 @@ is given) and returns the written table read back.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from logweave.functions.args import args_sort_key
 from logweave.operators import eventlog as E
 from logweave.sources.sinks import append_event_log, write_event_log
 from logweave.operators.parse import parse_logs
@@ -28,14 +30,21 @@ def dedupe_event_log(spark: SparkSession, tables_dir: str, out: str | None = Non
 def compact_by_date(df: DataFrame, out: str, files_per_date: int = 1) -> None:
     """Rewrite records laid out by ``date`` with at most ``files_per_date`` files a day.
 
-    Rows of one date are hashed to ``files_per_date`` writers; NULL dates get a
-    folder of their own.  A filter on ``date`` then reads only that folder.
+    Rows of one date are hashed to ``files_per_date`` writers, so a busy day is
+    written by that many tasks; NULL dates get a folder of their own.  A filter
+    on ``date`` then reads only that folder.  The hash is of the record itself
+    (maps by their sorted entries, as Spark does not hash maps), so a retried
+    task sends every row to the same writer again.
     """
 
     if files_per_date <= 1:
         spread = df.repartition("date")
     else:
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_date))
+        fields = [
+            args_sort_key(F.col(c)) if isinstance(df.schema[c].dataType, T.MapType) else F.col(c)
+            for c in df.columns
+        ]
+        salt = F.pmod(F.xxhash64(*fields), F.lit(files_per_date))
         spread = df.repartition("date", salt)
     write_event_log(spread, out, partition_by=["date"])
 

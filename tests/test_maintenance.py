@@ -48,6 +48,21 @@ def test_compaction_writes_one_file_per_date(spark, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan
 
 
+def test_compaction_spreads_a_day_over_several_files(spark, scratch):
+    df = spark.createDataFrame(RECORDS * 50, EVENT_LOG).repartition(5)
+    out = os.path.join(scratch, "by-date-3")
+    # Adaptive execution would merge this tiny day's partitions into one file.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        M.compact_by_date(df, out, files_per_date=3)
+    finally:
+        spark.conf.unset(key)
+    files = fs.list_data_files(spark, os.path.join(out, "date=2026-03-10"))
+    assert 1 < len(files) <= 3
+    assert rows(read_event_log(spark, out)) == rows(df)
+
+
 def test_capped_write_and_double_append(spark, small_tables, scratch):
     capped = M.limit_output_files(spark, small_tables, out=os.path.join(scratch, "capped"))
     assert len(fs.list_data_files(spark, os.path.join(scratch, "capped"))) == 1
