@@ -211,20 +211,25 @@ def call_volume_anomalies(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` records in a fixed order (a top-n, not a full sort)."""
-    return (
-        df.orderBy(
+def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` records, as a top-n (each task keeps ``n`` rows, no full sort).
+
+    ``order_by=None`` orders by the whole record (request id first), so the
+    preview is the same on every run; a list of column names or Columns gives
+    another order; ``[]`` takes the first ``n`` rows the scan yields, in no
+    defined order, which reads the least.
+    """
+    if order_by is None:
+        order_by = [
             F.col("requestId").asc_nulls_first(),
             F.col("date").asc_nulls_first(),
             F.col("logLevel").asc_nulls_first(),
             F.col("eventType").asc_nulls_first(),
             F.col("methodName").asc_nulls_first(),
             flatten_args(F.col("args")).asc_nulls_first(),
-        )
-        .limit(n)
-        .select(*EVENT_LOG_COLUMNS)
-    )
+        ]
+    ordered = df.orderBy(*order_by) if order_by else df
+    return ordered.limit(n).select(*EVENT_LOG_COLUMNS)
 
 
 def render_records(df: DataFrame) -> DataFrame:

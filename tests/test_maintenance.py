@@ -1,11 +1,11 @@
-"""Event-log maintenance: dedupe, compaction, capped writes, appends and merges."""
+"""Event-log maintenance and preview: dedupe, compaction, capped writes, appends, merges."""
 
 import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from logweave.operators.eventlog import dedupe_records, new_records_only
+from logweave.operators.eventlog import dedupe_records, new_records_only, preview
 from logweave.plans import maintenance as M
 from logweave.schema import EVENT_LOG
 from logweave.sources import fs
@@ -95,3 +95,15 @@ def test_merge_collapses_repeated_stored_records_before_the_join(spark):
     join_at = plan.index("Join LeftAnti")
     # Both join inputs are aggregates (the distinct records), not raw scans.
     assert plan.count("Aggregate", join_at) >= 2
+
+
+def test_preview_orders(spark):
+    df = spark.createDataFrame(RECORDS * 3, EVENT_LOG).repartition(4)
+    assert preview(df, 5, order_by=[]).count() == 5
+    by_level = [r.logLevel for r in preview(df, 30, order_by=[F.col("logLevel").desc_nulls_last()]).collect()]
+    assert by_level == sorted([r[3] for r in RECORDS * 3 if r[3] is not None], reverse=True) + [None] * 6
+    fixed = preview(df, 8).collect()
+    assert fixed == preview(df.repartition(3), 8).collect()
+    assert [r.requestId for r in fixed] == [None] * 6 + ["r1", "r1"]
+    plan = preview(df, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
