@@ -8,8 +8,8 @@ summary (one row per user and bucket).
 
 Buckets are minutes by default: a month of one user's calls is split over up
 to 43,200 keys instead of 720 hourly ones, while the summary a user's
-stitching window reads stays at one row per busy minute.  Any ``date_trunc`` unit can be passed as ``bucket``; results do not
-depend on it.
+stitching window reads stays at one row per busy minute.  Any ``date_trunc``
+unit can be passed as ``bucket``; results do not depend on it.
 """
 
 from pyspark.sql import DataFrame, Window
