@@ -151,6 +151,34 @@ def test_running_counts_survive_restart(spark, scratch):
     assert rows(got) == rows(expected)
 
 
+def test_snapshots_of_the_update_log_read_only_newer_batches(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "log", "ck"))
+    keys = ["logLevel", "eventType"]
+
+    def run():
+        q = A.start_update_log(
+            A.level_type_counts(read_log_lines(spark, landing, max_files_per_trigger=1)), out, ck, interval=None
+        )
+        q.awaitTermination()
+        return q.lastProgress["batchId"]
+
+    land(landing, ["a", "b"])
+    done = run()
+    first = os.path.join(scratch, "snap1")
+    A.snapshot_update_log(spark, out, keys, A.LEVEL_COUNTS, done, first)
+    land(landing, ["c"], first_ordinal=2)
+    done = run()
+    second = os.path.join(scratch, "snap2")
+    A.snapshot_update_log(spark, out, keys, A.LEVEL_COUNTS, done, second, previous=first)
+    land(landing, ["d"], first_ordinal=3)
+    run()
+    expected = parse_logs(all_lines(spark, FILES)).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    for snap in (None, first, second):
+        assert rows(A.read_latest(spark, out, keys, A.LEVEL_COUNTS, snapshot=snap)) == rows(expected)
+    plan = A.read_latest(spark, out, keys, A.LEVEL_COUNTS, snapshot=second)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
+
+
 def test_window_counts_follow_the_stamp(spark, scratch):
     landing, out, ck = (os.path.join(scratch, x) for x in ("landing", "log", "ck"))
     land(landing, FILES)
