@@ -177,6 +177,8 @@ def test_snapshots_of_the_update_log_read_only_newer_batches(spark, scratch):
         assert rows(A.read_latest(spark, out, keys, A.LEVEL_COUNTS, snapshot=snap)) == rows(expected)
     plan = A.read_latest(spark, out, keys, A.LEVEL_COUNTS, snapshot=second)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch" in plan
+    with pytest.raises(ValueError):
+        A.read_latest(spark, out, keys, A.LEVEL_COUNTS, snapshot=os.path.join(out, "batch=0"))
 
 
 def test_window_counts_follow_the_stamp(spark, scratch):
