@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import grammar as G
-from logweave.functions.stamps import micros_between, stamp_out_of_range
+from logweave.functions.stamps import log_timestamp, micros_between, stamp_out_of_range
 from logweave.operators.parse import extract_call, parse_fields
+from logweave.sources.tables import computed_once
 
 POS = ["file_id", "line_no"]
 
@@ -287,18 +288,30 @@ def host_health(lines: DataFrame, files: DataFrame, late_after_s: float = 10800)
     Everything is aggregated per file first, so the per-host step only sees one
     row per file.
     """
-    per_file = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.count_if(~G.is_valid_line(F.col("line"))).alias("_rejected"),
+    # One regex rewrite per line gives both validity and the stamp; lines are
+    # joined to their file's landing time (one row per file) and counted per
+    # file in a single aggregate.
+    rewritten = computed_once(lines, ["file_id"], [G.rewrite_groups(F.col("line")).alias("_rw"), F.col("line")])
+    valid = F.coalesce(F.col("_rw") != F.col("line"), F.lit(False))
+    stamped = computed_once(
+        rewritten,
+        ["file_id"],
+        [valid.alias("_valid"), F.when(valid, log_timestamp(G.split_groups(F.col("_rw"))[G.STAMP])).alias("_ts")],
     )
-    late = (
-        late_lines(lines, files, late_after_s).groupBy("file_id").agg(F.count(F.lit(1)).alias("_late"))
+    late = F.col("_valid") & (lag_seconds(F.col("landed_at"), F.col("_ts")) > late_after_s)
+    per_file = (
+        stamped.join(files.select("file_id", "landed_at"), "file_id", "left")
+        .groupBy("file_id")
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.count_if(~F.col("_valid")).alias("_rejected"),
+            F.count_if(F.coalesce(late, F.lit(False))).alias("_late"),
+        )
     )
     resent = resent_files(lines, files).select("file_id", F.lit(1).alias("_resent"))
     f = (
         files.select("file_id", "host")
         .join(per_file, "file_id", "left")
-        .join(late, "file_id", "left")
         .join(resent, "file_id", "left")
     )
     n = F.coalesce(F.col("_lines"), F.lit(0))
