@@ -135,7 +135,11 @@ def resent_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     copy_lines = candidates.join(lines, "file_id").select(
         "file_id", "original_id", "_n", "line_no", F.col("line").alias("_copy")
     )
-    orig_lines = lines.select(
+    # Only the lines of files that some candidate copies are read back; the
+    # semi join on their ids (one row per original) keeps the comparison from
+    # shuffling every line of the table when copies are rare.
+    originals = candidates.select(F.col("original_id").alias("file_id")).distinct()
+    orig_lines = lines.join(originals, "file_id", "left_semi").select(
         F.col("file_id").alias("original_id"), "line_no", F.col("line").alias("_orig")
     )
     matched = (
