@@ -102,9 +102,20 @@ def landing_lag_by_host_day(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty line texts on two or more rows, with occurrences and files."""
+    """Non-empty line texts on two or more rows, with occurrences and files.
+
+    Most lines are unique, so the texts are not shuffled wholesale: a first
+    pass counts a 64-bit hash of each line (combined map-side, 8 bytes per
+    row through the shuffle), and only lines whose hash repeats are grouped by
+    their full text.  A hash collision only adds a candidate; the exact count
+    on the text then drops it.
+    """
+    nonempty = lines.where(F.col("line") != "").withColumn("_h", F.xxhash64("line"))
+    repeated_hashes = (
+        nonempty.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    )
     return (
-        lines.where(F.col("line") != "")
+        nonempty.join(repeated_hashes, "_h", "left_semi")
         .groupBy("line")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("file_id").alias("files"))
         .where(F.col("occurrences") >= 2)

@@ -9,6 +9,7 @@ from logweave.operators.lines import (
     reject_reason,
     reject_reason_counts,
     reject_reasons_by_host_day,
+    repeated_lines,
     resent_files,
 )
 
@@ -75,6 +76,23 @@ def test_reasons_by_host_and_landing_day_match_a_plain_count(spark):
     assert {(r.host, r.day, r.reason): r.lines for r in got.collect()} == expected
 
 
+def test_repeated_lines_match_a_plain_count(spark):
+    # Made-up lines: a hot line in every file, repeats inside one file, empty and NULL lines.
+    data = []
+    for f in range(1, 6):
+        data += [(f, n, "heartbeat") for n in range(40)]
+        data += [(f, 100 + n, f"{T} INFO - R {U} ping - {{id: {f}}}") for n in range(f)]
+        data += [(f, 200, ""), (f, 201, None), (f, 202, f"only in file {f}")]
+    got = repeated_lines(spark.createDataFrame(data, "file_id bigint, line_no int, line string"))
+    expected = {}
+    for f, _, line in data:
+        if line:
+            n, files = expected.get(line, (0, set()))
+            expected[line] = (n + 1, files | {f})
+    want = {line: (n, len(files)) for line, (n, files) in expected.items() if n >= 2}
+    assert {r.line: (r.occurrences, r.files) for r in got.collect()} == want
+
+
 def test_templates_group_lines_that_differ_in_variables(spark):
     lines = spark.createDataFrame(
         [
