@@ -115,9 +115,18 @@ def top_users_by_calls(df: DataFrame, k: int = 10) -> DataFrame:
 
 
 def repeated_request_ids(df: DataFrame) -> DataFrame:
-    """Request ids on two or more records, with how many distinct records."""
+    """Request ids on two or more records, with how many distinct records.
+
+    A first pass reads only the id column and counts a 64-bit hash of it
+    (combined map-side); full records are shuffled only for ids whose hash
+    repeats.  A collision only adds a candidate, which the exact count drops.
+    """
+    with_id = df.where(F.col("requestId").isNotNull()).withColumn("_h", F.xxhash64("requestId"))
+    repeated = (
+        with_id.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    )
     return (
-        df.where(F.col("requestId").isNotNull())
+        with_id.join(repeated, "_h", "left_semi")
         .groupBy("requestId")
         .agg(
             F.count(F.lit(1)).alias("rows"),
