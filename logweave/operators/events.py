@@ -36,9 +36,20 @@ def invalid_utf8_events(events: DataFrame) -> DataFrame:
 
 
 def redelivered_events(events: DataFrame) -> DataFrame:
-    """Events delivered two or more times, with the spread of their arrivals."""
-    return (
+    """Events delivered two or more times, with the spread of their arrivals.
+
+    Deliveries are counted on the sequence number alone first (combined
+    map-side), so bodies are shuffled only for the events delivered again.
+    """
+    again = (
         events.groupBy("event_seq")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("event_seq")
+    )
+    return (
+        events.join(again, "event_seq", "left_semi")
+        .groupBy("event_seq")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
