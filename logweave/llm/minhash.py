@@ -97,8 +97,8 @@ def near_duplicates(
 
     Documents with equal shingle sets are one class from the start and travel
     as one row.  In each band bucket every class is compared with one leader,
-    not with all others; classes that stay apart from their leader meet other
-    leaders in later rounds, until a round finds no new link.  NULL and empty
+    not with all others; classes that stay apart meet eight random others of the
+    bucket in each later round, until a round finds no new link.  NULL and empty
     texts stand alone; texts without words match exact copies only; texts of
     fewer than ``words`` words count as one shingle.  Rows with a NULL id are
     left out; rows that share an id share a result.  Other columns are ignored.
@@ -149,16 +149,19 @@ def near_duplicates(
     links = labels = None
     turn = 0
     while True:
-        # The first round has one order for all buckets, so large groups meet the same leader.
-        order = F.xxhash64("id", F.lit(turn)) if turn < 1 else F.xxhash64("id", "bucket", F.lit(turn))
-        grouped = members if labels is None else members.join(labels, "id", "left")
-        part = F.col("id") if labels is None else F.coalesce("label", "id")
-        grouped = grouped.select("id", "bucket", part.alias("part"), order.alias("at"))
-        leaders = grouped.groupBy("bucket").agg(F.min(F.struct("at", "id", "part")).alias("lead"))
+        if turn == 0:  # one order for all buckets, so that large groups meet the same leader everywhere
+            grouped = members.select("bucket", "id", F.col("id").alias("part"))
+            orders = [F.xxhash64("id")]
+        else:
+            grouped = members.join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("part"))
+            orders = [F.xxhash64("id", "bucket", F.lit(turn), F.lit(i)) for i in range(8)]
+        chosen = [F.min(F.struct(at.alias("at"), "id", "part")).alias(f"l{i}") for i, at in enumerate(orders)]
+        leaders = grouped.groupBy("bucket").agg(*chosen)
+        leaders = leaders.select("bucket", F.explode(F.array(*[f"l{i}" for i in range(len(orders))])).alias("lead"))
         pairs = (
-            grouped.join(leaders, "bucket")
-            .where("part != lead.part")
-            .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b"))
+            grouped.join(leaders.select("bucket", "lead.id", "lead.part").toDF("bucket", "lead", "lead_part").distinct(), "bucket")
+            .where("part != lead_part")
+            .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
             .distinct()
         )
         found = pairs.join(left, "a").join(right, "b").where(common >= threshold * union)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -224,7 +225,7 @@ def pack(pieces: DataFrame, documents: int, length_col: str = "length", capacity
     ``capacity``.  An empty table gives an empty one.
     """
     groups = max(1, round(documents / GROUP_DOCS))
-    schema = pieces.schema.add("sequence_id", "bigint").add("offset", "bigint")
+    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def place(key: tuple, table: pa.Table) -> pa.Table:
         where, offset = pack_lengths(table[length_col].to_numpy(), capacity)
