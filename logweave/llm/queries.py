@@ -7,6 +7,7 @@ from logweave.llm.decontamination import contamination
 from logweave.llm.language import identify_language, learn_languages
 from logweave.llm.minhash import near_duplicates
 from logweave.llm.packing import checksum, pack, tokenize
+from logweave.llm.pii import KINDS, personal_data, span_list
 from logweave.sources.tables import read_table
 
 
@@ -45,3 +46,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack(checksum(tokenize(docs)), documents=docs.count()).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and spans of the personal data in each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal_data(docs)
+    counts = [F.count_if((F.col("kind") == k) & F.col("by_format")).alias(f"n_{k}") for k in KINDS]
+    per_doc = found.groupBy("doc_id").agg(
+        *counts, span_list(found, "doc_id", True).alias("base"), span_list(found, "doc_id", False).alias("spans")
+    )
+    joined = docs.select("doc_id").join(per_doc, "doc_id", "left")
+    return joined.select(
+        "doc_id",
+        *[F.coalesce(f"n_{k}", F.lit(0).cast("bigint")).alias(f"n_{k}") for k in KINDS],
+        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
+        F.coalesce("spans", F.lit("")).alias("spans"),
+    )
