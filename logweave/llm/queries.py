@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.decontamination import contamination
+from logweave.llm.embeddings import similar_vectors
 from logweave.llm.language import identify_language, learn_languages
 from logweave.llm.minhash import near_duplicates
+from logweave.llm.pages import main_text
 from logweave.llm.packing import checksum, pack, tokenize
 from logweave.llm.pii import KINDS, personal_data, span_list
+from logweave.llm.quality import learn_quality, score_quality
+from logweave.llm.repeats import remove_repeats
+from logweave.llm.toxicity import learn_toxicity, score_toxicity
 from logweave.sources.tables import read_table
 
 
@@ -63,3 +68,46 @@ def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"),
     )
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings that are nearly the same."""
+    return similar_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere too."""
+    length = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+    return remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their labels, without the fifth that is held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones that are not held out."""
+    index = learn_toxicity(_labelled(spark, tables_dir))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", _held_out(5, 0).alias("held_out"), "text")
+    return score_toxicity(docs, index).drop("text")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones that are not held out."""
+    model = learn_quality(_labelled(spark, tables_dir))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", _held_out(5, 0).alias("held_out"), "text")
+    return score_quality(docs, model).drop("text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    pages = main_text(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -36,28 +36,44 @@ def _grow(n: int) -> None:
             globals()[name] = np.cumprod(steps)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, in text order."""
+class Stretches:
+    """Hashes of any stretches of one byte array, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        _grow(len(data))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(data * _powers[: len(data)], out=self._sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Equal stretches have equal hashes wherever they lie; zeros at the end do not count."""
+        return mix((self._sums[ends] - self._sums[starts]) * _inverses[starts])
+
+
+def word_places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, in text order, and the byte at which it starts."""
     codes = _LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-    parts, at = [], 0
+    hashes, places, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(codes):
         end = at + _STRETCH
         while end < len(codes) and codes[end]:
             end += 1
-        parts.append(_hashes(codes[at:end]))
+        found, starts = _hashes(codes[at:end])
+        hashes.append(found)
+        places.append(starts + at)
         at = end
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word, in text order."""
+    return word_places(text)[0]
 
 
-def _hashes(codes: np.ndarray) -> np.ndarray:
-    _grow(len(codes))
+def _hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.zeros(len(codes) + 2, np.int8)
     inside[1:-1] = codes != 0
     edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts])
+    return Stretches(codes).hashes(edges[::2], edges[1::2]), edges[::2]
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
