@@ -22,6 +22,10 @@ from logweave.operators.graph import component_labels
 #: Chance of at most 0, 1, 2, ... darts in a cell of area one.
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 _U = np.uint64
+#: Up to so many ids go to every task, so that texts need no shuffle; more are joined by one.
+_BROADCAST_IDS = 1_000_000
+#: Leaders of a bucket, and pairs of two groups, that are tried in each later round.
+_TRIES = 32
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -82,8 +86,8 @@ def near_duplicates(
     text_col: str = "text",
     threshold: float = 0.8,
     words: int = 5,
-    bands: int = 20,
-    rows: int = 5,
+    bands: int = 25,
+    rows: int = 6,
     repeats: bool = False,
 ) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are similar.
@@ -96,9 +100,9 @@ def near_duplicates(
     fewer than one pair in a thousand.
 
     Documents with equal shingle sets are one class from the start and travel
-    as one row.  In each band bucket every class is compared with one leader,
-    not with all others; classes that stay apart meet eight random others of the
-    bucket in each later round, until a round finds no new link.  NULL and empty
+    as one row.  Each class is first compared with one leader that it shares a
+    band bucket with, not with all others; then groups that still meet in a
+    bucket are compared by a few dozen pairs a round, until a round finds no new link.  NULL and empty
     texts stand alone; texts without words match exact copies only; texts of
     fewer than ``words`` words count as one shingle.  Rows with a NULL id are
     left out; rows that share an id share a result.  Other columns are ignored.
@@ -124,8 +128,8 @@ def near_duplicates(
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [_weighted(t.as_py(), words, False)[0].view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
+            sets = [_weighted(t.as_py(), words, False)[0].astype(np.uint32).view(np.int32) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], ["id", "grams"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
@@ -140,8 +144,10 @@ def near_duplicates(
     counted = classes.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
     members = classes.join(counted.select("bucket"), "bucket").checkpoint()
     wanted = members.select("id").distinct()
+    if wanted.count() <= _BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    sets = sets.mapInArrow(shingles, f"id {kind}, grams array<bigint>").checkpoint()
+    sets = sets.mapInArrow(shingles, f"id {kind}, grams array<int>").checkpoint()
     left, right = (sets.select(F.col("id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("a", "b"))
     common = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - common
@@ -154,16 +160,18 @@ def near_duplicates(
             orders = [F.xxhash64("id")]
         else:
             grouped = members.join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("part"))
-            orders = [F.xxhash64("id", "bucket", F.lit(turn), F.lit(i)) for i in range(8)]
+            orders = [F.xxhash64("id", "bucket", F.lit(turn), F.lit(i)) for i in range(_TRIES)]
         chosen = [F.min(F.struct(at.alias("at"), "id", "part")).alias(f"l{i}") for i, at in enumerate(orders)]
         leaders = grouped.groupBy("bucket").agg(*chosen)
         leaders = leaders.select("bucket", F.explode(F.array(*[f"l{i}" for i in range(len(orders))])).alias("lead"))
-        pairs = (
-            grouped.join(leaders.select("bucket", "lead.id", "lead.part").toDF("bucket", "lead", "lead_part").distinct(), "bucket")
-            .where("part != lead_part")
-            .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-            .distinct()
-        )
+        met = grouped.join(leaders.select("bucket", "lead.*").toDF("bucket", "at", "lead", "lead_part").distinct(), "bucket").where("part != lead_part")
+        if turn == 0:  # each class and the first of all leaders that it meets
+            pairs = met.groupBy("id").agg(F.min(F.struct("at", "lead")).alias("p")).select("id", "p.lead")
+        else:  # a few pairs for any two groups that meet
+            either = F.struct(F.least("part", "lead_part"), F.greatest("part", "lead_part"))
+            some = [F.min(F.struct(F.xxhash64("id", "lead", F.lit(i)), "id", "lead")).alias(f"p{i}") for i in range(_TRIES)]
+            pairs = met.groupBy(either).agg(*some).select(F.explode(F.array(*[f"p{i}" for i in range(_TRIES)])).alias("p")).select("p.id", "p.lead")
+        pairs = pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
         found = pairs.join(left, "a").join(right, "b").where(common >= threshold * union)
         found = found.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
         if found.isEmpty():
