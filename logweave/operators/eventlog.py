@@ -117,22 +117,20 @@ def top_users_by_calls(df: DataFrame, k: int = 10) -> DataFrame:
 def repeated_request_ids(df: DataFrame) -> DataFrame:
     """Request ids on two or more records, with how many distinct records.
 
-    A first pass reads only the id column and counts a 64-bit hash of it
-    (combined map-side); full records are shuffled only for ids whose hash
-    repeats.  A collision only adds a candidate, which the exact count drops.
+    Records are told apart by the SHA-256 of their JSON form, so only digests
+    are shuffled.
     """
-    with_id = df.where(F.col("requestId").isNotNull()).withColumn("_h", F.xxhash64("requestId"))
-    repeated = (
-        with_id.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    )
+    record = F.to_json(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(record_key(df))]))
     return (
-        with_id.join(repeated, "_h", "left_semi")
+        df.where(F.col("requestId").isNotNull())
+        .groupBy("requestId", F.sha2(record, 256).alias("_record"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("date").alias("_first"), F.max("date").alias("_last"))
         .groupBy("requestId")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct(F.struct(*record_key(df))).alias("distinct_rows"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+            F.sum("_n").alias("rows"),
+            F.count("_record").alias("distinct_rows"),
+            F.min("_first").alias("first_date"),
+            F.max("_last").alias("last_date"),
         )
         .where(F.col("rows") >= 2)
     )
@@ -271,13 +269,18 @@ def new_records_only(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Both sides are made distinct before the anti join.  ``dropDuplicates`` is
     combined map-side, so a record the table holds many times (a replayed
-    batch) reaches the join as one row instead of loading one join task.
+    batch) reaches the join as one row instead of loading one join task.  Only
+    stored records of the dates that occur in ``incoming`` are read; there is
+    one value for each calendar day at most.
     """
     def keyed(df):
         return df.select(*EVENT_LOG_COLUMNS).withColumn("_args_key", args_sort_key(F.col("args")))
 
     cols = ["_args_key"] + [c for c in EVENT_LOG_COLUMNS if c != "args"]
     inc = keyed(incoming).dropDuplicates(cols)
+    days = [row[0] for row in incoming.select("date").distinct().collect()]
+    same_day = F.col("date").isin([d for d in days if d is not None])
+    stored = stored.where(same_day | F.col("date").isNull() if None in days else same_day)
     old = keyed(stored).dropDuplicates(cols).select(*[F.col(c).alias(f"_old_{c}") for c in cols])
     cond = [inc[c].eqNullSafe(old[f"_old_{c}"]) for c in cols]
     return inc.join(old, cond, "left_anti").select(*EVENT_LOG_COLUMNS)

@@ -38,23 +38,16 @@ def invalid_utf8_events(events: DataFrame) -> DataFrame:
 def redelivered_events(events: DataFrame) -> DataFrame:
     """Events delivered two or more times, with the spread of their arrivals.
 
-    Deliveries are counted on the sequence number alone first (combined
-    map-side), so bodies are shuffled only for the events delivered again.
+    Bodies are compared by their SHA-256, so none is shuffled.
     """
-    again = (
-        events.groupBy("event_seq")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("event_seq")
-    )
+    digest = F.sha2("body", 256)
     return (
-        events.join(again, "event_seq", "left_semi")
-        .groupBy("event_seq")
+        events.groupBy("event_seq")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
-            (F.min("body") == F.max("body")).alias("same_body"),
+            (F.min(digest) == F.max(digest)).alias("same_body"),
         )
         .where(F.col("deliveries") >= 2)
     )

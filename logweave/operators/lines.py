@@ -104,20 +104,15 @@ def landing_lag_by_host_day(lines: DataFrame, files: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Non-empty line texts on two or more rows, with occurrences and files.
 
-    Most lines are unique, so the texts are not shuffled wholesale: a first
-    pass counts a 64-bit hash of each line (combined map-side, 8 bytes per
-    row through the shuffle), and only lines whose hash repeats are grouped by
-    their full text.  A hash collision only adds a candidate; the exact count
-    on the text then drops it.
+    Copies are counted per file inside each task first, so a line that is
+    written very often crosses the shuffle once per task and file.
     """
-    nonempty = lines.where(F.col("line") != "").withColumn("_h", F.xxhash64("line"))
-    repeated_hashes = (
-        nonempty.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    )
     return (
-        nonempty.join(repeated_hashes, "_h", "left_semi")
+        lines.where(F.col("line") != "")
+        .groupBy("line", "file_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("line")
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("file_id").alias("files"))
+        .agg(F.sum("_n").alias("occurrences"), F.count("file_id").alias("files"))
         .where(F.col("occurrences") >= 2)
     )
 
@@ -284,7 +279,7 @@ def hourly_error_share(lines: DataFrame) -> DataFrame:
 
     An incident shows as hours whose error share stands far above the rest.
     """
-    parsed = parse_fields(lines).select(F.date_trunc("hour", "ts").alias("hour"), "logLevel")
+    parsed = parse_fields(lines).select(F.window("ts", "1 hour")["start"].alias("hour"), "logLevel")
     return (
         parsed.groupBy("hour")
         .agg(

@@ -8,24 +8,24 @@ summary (one row per user and bucket).
 
 Buckets are minutes by default: a month of one user's calls is split over up
 to 43,200 keys instead of 720 hourly ones, while the summary a user's
-stitching window reads stays at one row per busy minute.  Any ``date_trunc``
-unit can be passed as ``bucket``; results do not depend on it.
+stitching window reads stays at one row per busy minute.  ``bucket``
+is their length in seconds; results depend neither on it nor on the session's
+time zone.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.stamps import micros_between
-from logweave.session import use_checkpoint_root
+from logweave.functions.stamps import epoch_micros, micros_between
 
 ORDER = ["ts", "file_id", "line_no"]
 
 
-def _bucketed(calls: DataFrame, bucket: str) -> DataFrame:
-    return calls.withColumn("_bucket", F.date_trunc(bucket, F.col("ts")))
+def _bucketed(calls: DataFrame, bucket: int) -> DataFrame:
+    return calls.withColumn("_bucket", F.floor(epoch_micros(F.col("ts")) / (bucket * 1_000_000)))
 
 
-def method_transitions(calls: DataFrame, bucket: str = "minute") -> DataFrame:
+def method_transitions(calls: DataFrame, bucket: int = 60) -> DataFrame:
     """Counts of each method followed by the next method of the same user.
 
     ``calls`` has ``user_id``, ``methodName``, ``ts``, ``file_id``, ``line_no``;
@@ -53,7 +53,7 @@ def method_transitions(calls: DataFrame, bucket: str = "minute") -> DataFrame:
     )
 
 
-def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: str = "minute") -> DataFrame:
+def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: int = 60) -> DataFrame:
     """Activity sessions: a silence of ``gap_minutes`` or more starts a new one.
 
     ``calls`` has ``user_id`` and ``ts``.  Returns one row per session with its
@@ -102,54 +102,3 @@ def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: str = "minute
         )
         .select("user_id", "session_start", "session_end", "calls")
     )
-
-
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its component.
-
-    ``edges`` has string columns ``src`` and ``dst`` (undirected).  Each round
-    offers every vertex its neighbours' labels (a min-aggregation), then
-    shortcuts through the label's own label, until no label changes.  Every
-    round is checkpointed under the session's checkpoint folder, so lineage
-    stays short and a lost executor only recomputes one round; the round also
-    carries each vertex's previous label, so the convergence test only reads
-    the checkpoint.  A hub vertex only skews the join on its own key, which
-    adaptive execution splits.
-    """
-    use_checkpoint_root(edges.sparkSession)
-    und = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    vertices = und.select(F.col("src").alias("id")).union(und.select(F.col("dst").alias("id"))).distinct()
-    links = (
-        und.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
-    )
-    directed = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    directed = directed.checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offered = directed.join(labels, directed["src"] == labels["id"]).select(
-            directed["dst"].alias("id"), labels["label"].alias("label"), F.lit(None).cast("string").alias("_old")
-        )
-        hooked = (
-            labels.select("id", "label", F.col("label").alias("_old"))
-            .unionByName(offered)
-            .groupBy("id")
-            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-        )
-        # Shortcut: a vertex adopts its label's label (labels never exceed ids),
-        # which halves long label chains every round.
-        parent = hooked.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        updated = (
-            hooked.join(parent, hooked["label"] == parent["_pid"], "left")
-            .select("id", F.least("label", F.coalesce("_plabel", "label")).alias("label"), "_old")
-            .checkpoint()
-        )
-        labels = updated.select("id", "label")
-        if updated.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.graph import component_labels
 from logweave.operators import users as U
 from logweave.operators.parse import parse_fields, with_args_map
 from logweave.plans.lines import ARGS_MAP_SQL_EXPR, PARSED_LINES_CTE
@@ -49,7 +50,7 @@ def contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_element_at("args", F.lit("userId")).alias("src"),
         F.try_element_at("args", F.lit("targetId")).alias("dst"),
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    return U.connected_components(edges)
+    return component_labels(edges).toDF("user_id", "component")
 
 
 

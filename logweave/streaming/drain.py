@@ -2,6 +2,7 @@
 
 import threading
 import time
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ _METRICS = "drained"
 
 
 class _Counter(StreamingQueryListener):
-    """Sums the rows observed per batch of one query from its progress events."""
+    """Sums the rows observed per batch of every query from its progress events.
+
+    All queries are counted, since events may arrive before the caller knows
+    the id of the query it started.
+    """
 
     def __init__(self):
-        self.query_id = None
-        self.events = 0
-        self.batches = 0
-        self.last_batch = -1
+        self.counts = defaultdict(lambda: {"events": 0, "batches": 0, "last": -1})
         self.lock = threading.Lock()
 
     def onQueryStarted(self, event):
@@ -27,14 +29,13 @@ class _Counter(StreamingQueryListener):
 
     def onQueryProgress(self, event):
         p = event.progress
-        if self.query_id is None or str(p.id) != self.query_id:
-            return
         row = p.observedMetrics.get(_METRICS)
         with self.lock:
-            self.last_batch = max(self.last_batch, p.batchId)
+            count = self.counts[str(p.id)]
+            count["last"] = max(count["last"], p.batchId)
             if row is not None and row["events"]:
-                self.events += int(row["events"])
-                self.batches += 1
+                count["events"] += int(row["events"])
+                count["batches"] += 1
 
     def onQueryIdle(self, event):
         pass
@@ -48,7 +49,8 @@ def drain_stream(lines: DataFrame, interval: float | None = 1, timeout_s: float
 
     The result is one row: ``events_seen`` (rows consumed) and ``batches``
     (non-empty micro-batches).  Rows are counted with ``observe``, which Spark
-    computes inside the same pass that consumes them.
+    computes inside the same pass that consumes them.  If the count of a batch
+    does not arrive within ``timeout_s`` seconds, this raises ``TimeoutError``.
     """
     spark: SparkSession = lines.sparkSession
     counter = _Counter()
@@ -57,7 +59,7 @@ def drain_stream(lines: DataFrame, interval: float | None = 1, timeout_s: float
         observed = lines.observe(_METRICS, F.count(F.lit(1)).alias("events"))
         writer = with_trigger(observed.writeStream.format("noop"), interval)
         query = writer.start()
-        counter.query_id = str(query.id)
+        count = counter.counts[str(query.id)]
         try:
             query.processAllAvailable()
         finally:
@@ -66,10 +68,12 @@ def drain_stream(lines: DataFrame, interval: float | None = 1, timeout_s: float
             raise query.exception()
         last = query.lastProgress["batchId"] if query.lastProgress else -1
         deadline = time.time() + timeout_s
-        while counter.last_batch < last and time.time() < deadline:
+        while count["last"] < last:
+            if time.time() > deadline:
+                raise TimeoutError(f"batch {last} was drained but not reported within {timeout_s} seconds")
             time.sleep(0.1)
     finally:
         spark.streams.removeListener(counter)
     return spark.createDataFrame(
-        [(counter.events, counter.batches)], "events_seen bigint, batches bigint"
+        [(count["events"], count["batches"])], "events_seen bigint, batches bigint"
     )

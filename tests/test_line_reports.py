@@ -99,7 +99,7 @@ def test_templates_group_lines_that_differ_in_variables(spark):
             (1, 1, "   at com.example.Svc.call(Svc.java:41)"),
             (2, 1, "   at com.example.Svc.call(Svc.java:97)"),
             (2, 2, f"worker 7 failed for {U} after 3.5s"),
-            (3, 1, "worker 12 failed for 1b5eb5b0-e8c2-11e6-aeba-816202914bb1 after 10s"),
+            (3, 1, "worker 12 failed for 5eed0000-0000-4000-8000-0000000000a1 after 10s"),
             (3, 2, f"{T} INFO - R {U}"),
         ],
         "file_id bigint, line_no int, line string",

@@ -69,7 +69,7 @@ def test_invalid_events_report(spark):
 def test_render_layout(spark):
     df = spark.createDataFrame(
         [
-            (None, dt.date(2017, 2, 1), "18", "INFO", None, "13f68000-e8c2-11e6-aeba-816202914bb1"),
+            (None, dt.date(2026, 3, 5), "21", "INFO", None, "5eed0000-0000-4000-8000-0000000000b2"),
             ({"b": "2", "a": "1"}, dt.date(2026, 3, 5), "R", "warn", "ping", "x"),
             ({}, None, None, None, None, None),
             ({"k": None, "a": "1"}, None, None, None, None, None),
@@ -78,8 +78,8 @@ def test_render_layout(spark):
     )
     texts = [r.t for r in df.select(render_record(*[F.col(c) for c in df.columns]).alias("t")).collect()]
     assert texts[0] == (
-        "EventLog [\n date: 2017-02-01\n logLevel: INFO\n eventType: 18\n"
-        " requestId: 13f68000-e8c2-11e6-aeba-816202914bb1\n methodName: null\n args: null\n]\n"
+        "EventLog [\n date: 2026-03-05\n logLevel: INFO\n eventType: 21\n"
+        " requestId: 5eed0000-0000-4000-8000-0000000000b2\n methodName: null\n args: null\n]\n"
     )
     assert " args: {a=1, b=2}\n" in texts[1]
     assert texts[2].endswith(" methodName: null\n args: {}\n]\n") and " date: null\n" in texts[2]

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
-from logweave.operators.users import connected_components, method_transitions, user_sessions
+from logweave.operators.graph import component_labels
+from logweave.operators.lines import hourly_error_share
+from logweave.operators.users import method_transitions, user_sessions
 
 SCHEMA = "user_id string, ts timestamp_ntz, file_id bigint, line_no int, methodName string"
 
@@ -28,7 +30,7 @@ def _calls(seed=3, n=600):
     return rows
 
 
-@pytest.mark.parametrize("bucket", ["minute", "hour"])
+@pytest.mark.parametrize("bucket", [60, 3600])
 def test_transitions_match_brute_force(spark, bucket):
     rows = _calls()
     df = spark.createDataFrame(rows, SCHEMA)
@@ -44,7 +46,7 @@ def test_transitions_match_brute_force(spark, bucket):
     assert got == dict(expected)
 
 
-@pytest.mark.parametrize("bucket", ["minute", "hour"])
+@pytest.mark.parametrize("bucket", [60, 3600])
 def test_sessions_match_brute_force(spark, bucket):
     rows = _calls()
     df = spark.createDataFrame(rows, SCHEMA)
@@ -95,5 +97,38 @@ def test_components_match_union_find(spark):
         members.setdefault(find(v), []).append(v)
     expected = {v: min(vs) for vs in members.values() for v in vs}
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.user_id: r.component for r in connected_components(df).collect()}
+    got = {r.id: r.label for r in component_labels(df).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_components_of_a_long_path(spark, shuffled):
+    """The smallest id lies at the far end, or anywhere."""
+    ids = list(range(1000, 0, -1))
+    if shuffled:
+        random.Random(4).shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "src int, dst int")
+    assert {r.label for r in component_labels(df).collect()} == {1}
+
+
+def test_results_do_not_depend_on_the_time_zone(spark):
+    """Calls around the hour that New York skips on 8 March 2026."""
+    calls = [("u", dt.datetime(2026, 3, 8, *hm), 1, i, m) for i, (hm, m) in enumerate([((2, 10), "a"), ((2, 30), "b"), ((3, 10), "c"), ((3, 30), "d")])]
+    found = []
+    for zone in ("America/New_York", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            df = spark.createDataFrame(calls, SCHEMA)
+            lines = spark.createDataFrame(
+                [(f"20260308{h:02}1000000 INFO - R 5eed0000-0000-4000-8000-00000000000{h}",) for h in (1, 2, 3)], "line string"
+            )
+            found.append(
+                [
+                    sorted(map(str, out.collect()))
+                    for out in (method_transitions(df), user_sessions(df), hourly_error_share(lines).selectExpr("cast(hour as string)", "lines"))
+                ]
+            )
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1]
+    assert [len(x) for x in found[1]] == [3, 2, 3]
