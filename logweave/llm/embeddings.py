@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.links import roots
 from logweave.operators.graph import component_labels
 from logweave.session import use_checkpoint_root
 
@@ -75,17 +76,7 @@ def _compare(key: tuple, table: pa.Table, threshold: float) -> pa.Table:
     a, b = rows[a], columns[b]
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     # A tree over the linked vectors is enough to connect them.
-    root = np.arange(len(ids))
-    while len(a):
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        for side in (a, b):
-            np.minimum.at(new, side, low)
-            np.minimum.at(new, root[side], low)
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
+    root = roots(len(ids), a, b)
     found = np.flatnonzero(links)
     return pa.table({"id": ids[found], "links": links[found].astype(np.int64), "root": ids[root[found]]})
 

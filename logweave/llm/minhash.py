@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.links import roots
 from logweave.llm.text import mix, shingle_hashes, word_hashes
 from logweave.operators.graph import component_labels
 
@@ -24,8 +25,10 @@ _DARTS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 _U = np.uint64
 #: Up to so many ids go to every task, so that texts need no shuffle; more are joined by one.
 _BROADCAST_IDS = 1_000_000
-#: Leaders of a bucket, and pairs of two groups, that are tried in each later round.
-_TRIES = 32
+#: Classes of one bucket that are compared with each other at once.
+_BLOCK = 1000
+#: Elements counted at a time when sets are compared.
+_COLUMNS = 4096
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -80,6 +83,21 @@ def hash_text(text: str) -> int:
     return int(mix((data * mix(np.arange(len(data), dtype=_U) + _U(7))).sum(keepdims=True))[0])
 
 
+def similar_sets(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of every two sets whose Jaccard similarity is at least ``threshold``."""
+    size = np.array([len(s) for s in sets], np.float32)
+    found, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = np.repeat(np.arange(len(sets)), size.astype(int))[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, len(found), _COLUMNS):
+        low, high = np.searchsorted(column, (at, at + _COLUMNS))
+        holds = np.zeros((len(sets), min(_COLUMNS, len(found) - at)), np.float32)
+        holds[owner[low:high], column[low:high] - at] = 1
+        common += holds @ holds.T
+    return np.nonzero(np.triu(common >= threshold * (size[:, None] + size - common), 1))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -100,9 +118,8 @@ def near_duplicates(
     fewer than one pair in a thousand.
 
     Documents with equal shingle sets are one class from the start and travel
-    as one row.  Each class is first compared with one leader that it shares a
-    band bucket with, not with all others; then groups that still meet in a
-    bucket are compared by a few dozen pairs a round, until a round finds no new link.  NULL and empty
+    as one row.  All classes that share a band bucket are compared exactly, in
+    blocks of bounded size; no list of pairs leaves a task.  NULL and empty
     texts stand alone; texts without words match exact copies only; texts of
     fewer than ``words`` words count as one shingle.  Rows with a NULL id are
     left out; rows that share an id share a result.  Other columns are ignored.
@@ -131,6 +148,18 @@ def near_duplicates(
             sets = [_weighted(t.as_py(), words, False)[0].astype(np.uint32).view(np.int32) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], ["id", "grams"])
 
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket")
+        ids, bucket = table["id"].combine_chunks(), table["bucket"].to_numpy()
+        first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start, end in zip(first, [*first[1:], len(bucket)]):
+            root = roots(end - start, *similar_sets([np.asarray(g.values) for g in table["grams"][start:end]], threshold))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            src.append(linked + start)
+            dst.append(root[linked] + start)
+        return pa.table({"src": ids.take(pa.array(np.concatenate(src))), "dst": ids.take(pa.array(np.concatenate(dst)))})
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
     signed = texts.mapInArrow(signatures, f"id {kind}, k1 bigint, k2 bigint, band array<bigint>").checkpoint()
@@ -140,50 +169,34 @@ def near_duplicates(
         .agg(F.min("id").alias("id"), F.first("band").alias("band"))
         .select("id", F.explode("band").alias("bucket"))
     )
-    # Only buckets that hold more than one class matter from here on.
-    counted = classes.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    members = classes.join(counted.select("bucket"), "bucket").checkpoint()
+    # Only buckets that hold more than one class matter, and of those with the same classes only one.
+    bucket = Window.partitionBy("bucket")
+    content = {"low": F.min("id"), "high": F.max("id"), "size": F.count("*"), "all": F.bit_xor(F.xxhash64("id"))}
+    shared = classes.withColumns({name: what.over(bucket) for name, what in content.items()}).where("low != high").checkpoint()
+    different = shared.groupBy(*content).agg(F.min("bucket").alias("bucket")).select("bucket")
+    members = shared.join(different, "bucket", "left_semi").select("id", "bucket", F.ceil(F.col("size") / _BLOCK).alias("blocks")).checkpoint()
     wanted = members.select("id").distinct()
     if wanted.count() <= _BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    sets = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    sets = sets.mapInArrow(shingles, f"id {kind}, grams array<int>").checkpoint()
-    left, right = (sets.select(F.col("id").alias(c), F.col("grams").alias(f"{c}_grams")) for c in ("a", "b"))
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    union = F.size("a_grams") + F.size("b_grams") - common
-
-    links = labels = None
-    turn = 0
-    while True:
-        if turn == 0:  # one order for all buckets, so that large groups meet the same leader everywhere
-            grouped = members.select("bucket", "id", F.col("id").alias("part"))
-            orders = [F.xxhash64("id")]
-        else:
-            grouped = members.join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("part"))
-            orders = [F.xxhash64("id", "bucket", F.lit(turn), F.lit(i)) for i in range(_TRIES)]
-        chosen = [F.min(F.struct(at.alias("at"), "id", "part")).alias(f"l{i}") for i, at in enumerate(orders)]
-        leaders = grouped.groupBy("bucket").agg(*chosen)
-        leaders = leaders.select("bucket", F.explode(F.array(*[f"l{i}" for i in range(len(orders))])).alias("lead"))
-        met = grouped.join(leaders.select("bucket", "lead.*").toDF("bucket", "at", "lead", "lead_part").distinct(), "bucket").where("part != lead_part")
-        if turn == 0:  # each class and the first of all leaders that it meets
-            pairs = met.groupBy("id").agg(F.min(F.struct("at", "lead")).alias("p")).select("id", "p.lead")
-        else:  # a few pairs for any two groups that meet
-            either = F.struct(F.least("part", "lead_part"), F.greatest("part", "lead_part"))
-            some = [F.min(F.struct(F.xxhash64("id", "lead", F.lit(i)), "id", "lead")).alias(f"p{i}") for i in range(_TRIES)]
-            pairs = met.groupBy(either).agg(*some).select(F.explode(F.array(*[f"p{i}" for i in range(_TRIES)])).alias("p")).select("p.id", "p.lead")
-        pairs = pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-        found = pairs.join(left, "a").join(right, "b").where(common >= threshold * union)
-        found = found.select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = component_labels(links)
-        turn += 1
+    sets = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(shingles, f"id {kind}, grams array<int>")
+
+    # Small buckets are compared many to a task; of a large one, every two blocks meet in a task of their own.
+    deals = 1 + members.count() // _BLOCK
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda x: (x != F.col("block")) | (F.col("blocks") == 1))
+    dealt = members.withColumn("block", block).withColumn("other", F.explode(others))
+    dealt = dealt.select(
+        "id",
+        "bucket",
+        F.when(F.col("blocks") == 1, F.pmod("bucket", F.lit(deals))).otherwise(F.col("bucket")).alias("deal"),
+        F.least("block", "other").alias("one"),
+        F.greatest("block", "other").alias("two"),
+    )
+    links = dealt.join(sets, "id").groupBy("deal", "one", "two").applyInArrow(compare, f"src {kind}, dst {kind}").checkpoint()
+    labels = component_labels(links).withColumnRenamed("id", "class_id")
 
     smallest = signed.where("k1 is not null").groupBy("k1", "k2").agg(F.min("id").alias("class_id"))
-    if labels is not None:
-        smallest = smallest.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left")
-        smallest = smallest.select("k1", "k2", F.coalesce("label", "class_id").alias("class_id"))
+    smallest = smallest.join(labels, "class_id", "left").select("k1", "k2", F.coalesce("label", "class_id").alias("class_id"))
     cluster = F.coalesce("class_id", "id")
     return signed.join(smallest, ["k1", "k2"], "left").select(
         F.col("id").alias(id_col), cluster.alias("cluster_id"), (cluster == F.col("id")).alias("kept")
