@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from logweave.llm.links import roots
 from logweave.operators.graph import component_labels
@@ -54,11 +55,17 @@ class CapFilters:
             limit -= 0.25 / len(vector) ** 0.5
 
 
+def _unit(values: pa.Array) -> np.ndarray:
+    v = np.asarray(values).astype(np.float64)
+    v = v / np.abs(v).max()
+    return v / np.linalg.norm(v)
+
+
 def _compare(key: tuple, table: pa.Table, threshold: float) -> pa.Table:
     """Links between two blocks (or within one) of vectors that share the filter named by ``key``."""
     shared, one, other = (k.as_py() for k in key)
     ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-    x = np.stack([np.asarray(v.values) for v in table["vector"]])
+    x = np.stack([_unit(v.values) for v in table["vector"]])
     lists = [np.asarray(v.values) for v in table["filters"]]
     mine = table["block"].to_numpy()
     rows, columns = np.flatnonzero(mine == one), np.flatnonzero(mine == other)
@@ -116,16 +123,13 @@ def similar_vectors(
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, found = [], []
-            for value in batch.column(0):
-                v = np.asarray(value.values)
-                v = v / np.abs(v).max()
-                units.append(v / np.linalg.norm(v))
-                found.append(filters.decode(units[-1]))
-            kind = pa.list_(pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(units, kind), pa.array(found, pa.list_(pa.int64()))], ["id", "copies", "vector", "filters"])
-
-    passing = classes.mapInArrow(assign, "id bigint, copies bigint, vector array<double>, filters array<bigint>").checkpoint()
+            found = [filters.decode(_unit(value.values)) for value in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "copies", "vector", "filters"])
+
+    passing = classes.mapInArrow(assign, "id bigint, copies bigint, vector array<double>, filters array<bigint>")
+    if vectors.schema[vector_col].dataType == ArrayType(FloatType()):  # as exact in half the room
+        passing = passing.withColumn("vector", F.col("vector").cast("array<float>"))
+    passing = passing.checkpoint()
     listed = passing.select("*", F.explode("filters").alias("filter"))
     blocks = listed.groupBy("filter").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     dealt = listed.join(blocks.drop("n"), "filter").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
