@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.sampling import bounded_sample
+from logweave.llm.sampling import labelled_sample
 from logweave.llm.text import word_places
 
 #: Words in a passage.
@@ -116,11 +116,16 @@ class AttentionModel:
 
 
 def learn_quality(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id", sample_chars: int = 8_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    text_col: str = "text",
+    label_col: str = "quality",
+    id_col: str = "doc_id",
+    sample_chars: int = 8_000_000,
 ) -> AttentionModel | None:
     """Fit the model on whole texts of a random sample of at most ``sample_chars`` characters.
 
-    Labels are 0 or 1; rows with a NULL id or label are left out and a NULL text
+    ``labels`` holds ``label_col``, 0 or 1, by ``id_col``; rows with a NULL id or label are left out and a NULL text
     is an empty one.  Without any labelled row there is no model.
     """
 
@@ -129,10 +134,7 @@ def learn_quality(
             rows = [passages(t.as_py()).ravel() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float32()))], ["label", "x"])
 
-    rows = labelled.select(
-        F.lit(0).alias("all"), F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.coalesce(text_col, F.lit("")).alias("text")
-    ).where("id is not null and label is not null")
-    sample = bounded_sample(rows, "id", "all", F.length("text"), sample_chars)
+    sample = labelled_sample(docs, labels, id_col, text_col, label_col, sample_chars)
     bags = sample.select("label", "text").mapInArrow(encode, "label int, x array<float>").toArrow()
     if not len(bags):
         return None

@@ -87,23 +87,24 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents with their labels, without the fifth that is held out."""
-    labels = read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _known_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels without those of the fifth of all documents that is held out."""
+    return read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones that are not held out."""
-    index = learn_toxicity(_labelled(spark, tables_dir))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", _held_out(5, 0).alias("held_out"), "text")
+    docs = read_table(spark, tables_dir, "documents")
+    index = learn_toxicity(docs, _known_labels(spark, tables_dir))
+    docs = docs.select("doc_id", _held_out(5, 0).alias("held_out"), "text")
     return score_toxicity(docs, index).drop("text")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones that are not held out."""
-    model = learn_quality(_labelled(spark, tables_dir))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", _held_out(5, 0).alias("held_out"), "text")
+    docs = read_table(spark, tables_dir, "documents")
+    model = learn_quality(docs, _known_labels(spark, tables_dir))
+    docs = docs.select("doc_id", _held_out(5, 0).alias("held_out"), "text")
     return score_quality(docs, model).drop("text")
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEVELS = 40
+#: What a row costs besides its characters; it bounds the rows of a sample of short texts.
+_ROW = 200
 
 
 def bounded_sample(rows: DataFrame, id_col: str, group: str, size: Column, limit: int) -> DataFrame:
@@ -31,3 +33,17 @@ def bounded_sample(rows: DataFrame, id_col: str, group: str, size: Column, limit
             lowest = level
         keep = keep | ((F.col(group) == value) & (F.col("_level") >= lowest))
     return levelled.where(keep).drop("_level")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, limit: int) -> DataFrame:
+    """``id``, ``label`` and ``text`` of labelled documents drawn at random, of at most ``limit`` characters in all.
+
+    Only ids and lengths are joined with the labels.  The ids drawn are few,
+    since ``limit`` bounds them too, and go to the texts, which stay in place.
+    Rows with a NULL id or label are left out; a NULL text is an empty one.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label is not null")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    sizes = texts.select("id", F.length("text").alias("size")).join(known, "id").withColumn("all", F.lit(0))
+    drawn = bounded_sample(sizes, "id", "all", F.col("size") + _ROW, limit).select("id", "label").distinct()
+    return texts.join(F.broadcast(drawn), "id").select("id", "label", "text")

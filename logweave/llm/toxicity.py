@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.sampling import bounded_sample
+from logweave.llm.sampling import labelled_sample
 from logweave.llm.text import mix, word_places
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -93,17 +93,19 @@ class ExampleIndex:
 
 
 def learn_toxicity(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", sample_chars: int = 12_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    text_col: str = "text",
+    label_col: str = "toxic",
+    id_col: str = "doc_id",
+    sample_chars: int = 12_000_000,
 ) -> ExampleIndex | None:
     """Index whole texts of a random sample of at most ``sample_chars`` characters, which also bounds what is gathered.
 
-    Labels are 0 or 1; rows with a NULL id or label are left out and a NULL text
+    ``labels`` holds ``label_col``, 0 or 1, by ``id_col``; rows with a NULL id or label are left out and a NULL text
     is an empty one.  Without any labelled row there is no index.
     """
-    rows = labelled.select(
-        F.lit(0).alias("all"), F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.coalesce(text_col, F.lit("")).alias("text")
-    ).where("id is not null and label is not null")
-    sample = bounded_sample(rows, "id", "all", F.length("text"), sample_chars).select("id", "label", "text").toArrow()
+    sample = labelled_sample(docs, labels, id_col, text_col, label_col, sample_chars).toArrow()
     if not len(sample):
         return None
     sample = sample.sort_by([("id", "ascending"), ("text", "ascending")])

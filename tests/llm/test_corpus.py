@@ -151,12 +151,12 @@ def test_classifiers_on_held_out_texts(spark, docs):
     labelled = docs.where("doc_id < 60").withColumns({"toxic": label, "quality": label})
     shouting = labelled.withColumn("text", F.when(F.col("quality") == 1, F.upper("text")).otherwise(F.col("text")))
     rare = labelled.where("lang = 'aa' or doc_id < 20")  # most texts are not toxic
-    toxic = score_toxicity(labelled.where("doc_id % 5 = 0"), learn_toxicity(rare.where("doc_id % 5 != 0")))
+    toxic = score_toxicity(labelled.where("doc_id % 5 = 0"), learn_toxicity(labelled, rare.where("doc_id % 5 != 0")))
     assert toxic.where("predicted != toxic").count() == 0
-    good = score_quality(shouting.where("doc_id % 5 = 0"), learn_quality(shouting.where("doc_id % 5 != 0")))
+    good = score_quality(shouting.where("doc_id % 5 = 0"), learn_quality(shouting, shouting.where("doc_id % 5 != 0")))
     assert good.where("predicted != quality").count() == 0
-    assert score_toxicity(docs, learn_toxicity(labelled)).where("score between 0 and 1").count() == docs.count()
-    assert learn_quality(labelled.limit(0)) is None
+    assert score_toxicity(docs, learn_toxicity(docs, labelled)).where("score between 0 and 1").count() == docs.count()
+    assert learn_quality(docs, labelled.limit(0)) is None
 
 
 def test_wrappers():
