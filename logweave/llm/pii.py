@@ -101,7 +101,6 @@ def personal_data(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_seeds: int = 5,
-    min_share: float = 1e-3,
     confidence: float = 0.5,
     rounds: int = 3,
 ) -> DataFrame:
@@ -109,9 +108,9 @@ def personal_data(
 
     Positions are code points, the end exclusive.  Format matches are all
     reported.  A pattern takes part if at least ``min_seeds`` different seeds
-    and ``min_share`` of all follow it; its score is the share of its occurrences that an identifier
-    follows, each weighed by its own score, and a candidate scores as its best
-    pattern does.  After ``rounds`` rounds, candidates of at least ``confidence``
+    follow it, however large the table; its score is the share of its
+    occurrences that an identifier follows, each weighed by its own score, and a
+    candidate scores as its best pattern does.  After ``rounds`` rounds, candidates of at least ``confidence``
     that overlap no format match are reported with the pattern's usual kind.
 
     NULL and empty texts hold nothing.  Rows that repeat are searched once;
@@ -131,14 +130,13 @@ def personal_data(
     clear = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(next_start >= F.col("end"), F.lit(True)) & same_start.isNull()
     unknown = located.withColumn("clear", clear).where("clear and kind = '?' and context is not null").drop("clear")
 
-    enough = max(min_seeds, min_share * seeds.count())
     patterns = (
         seeds.where("context is not null")
         .groupBy("context", "kind")
         .agg(F.count("*").alias("n"), F.count_distinct("value").alias("different"))
         .groupBy("context")
         .agg(F.sum("n").alias("known"), F.sum("different").alias("different"), F.max_by("kind", "n").alias("kind"))
-        .where(F.col("different") >= enough)
+        .where(F.col("different") >= min_seeds)
     )
     follows = unknown.groupBy("context", "value").agg(F.count("*").alias("n"))
     patterns = patterns.join(follows.select("context").distinct(), "context", "left_semi").checkpoint()

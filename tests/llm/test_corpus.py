@@ -97,6 +97,14 @@ def test_personal_data(spark):
     assert clean[0] == "mail [email] or [ip], card [card]!" and clean[2] == texts[2] and clean[3] is None
 
 
+def test_rare_pattern_in_a_large_table(spark):
+    # Made-up addresses and codes.
+    rare = [(i, f"my secret code {i}{i}@x{i}.org now") for i in range(1, 7)] + [(7, "my secret code QX-7741 now")]
+    many = spark.range(100, 20_100).selectExpr("cast(id as int) doc_id", "concat('u', id, '@y.org') text")
+    found = personal_data(spark.createDataFrame(rare, "doc_id int, text string").unionByName(many))
+    assert [(r.doc_id, r.kind, r.value) for r in found.where("not by_format").collect()] == [(7, "email", "QX-7741")]
+
+
 def test_packing(docs):
     pieces = tokenize(docs)
     ids = {}
