@@ -3,15 +3,19 @@
 Pages of one host come from few templates.  Their streams of blocks are aligned
 one after another into a wrapper, a regular expression without alternatives: a
 block that some pages lack becomes optional, one that recurs becomes a repeated
-group, and text that differs becomes a slot.  The wrapper shows which blocks
-carry the article, and text that is the same on every page belongs to the
-template.
+group, and text that differs becomes a slot.  Each page is then read by the
+wrapper: it tells which text of the page belongs to the template and which
+container usually holds most of the rest.  Text inside an ``article`` or
+``main`` element is always kept.
 """
 
+import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,7 +39,8 @@ _MARKS = set(
     " notice notices popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Pages from which on a text that never changes counts as part of the template.
+_ARTICLE = re.compile(r"(?:^|/)(?:article|main)/")
+#: Different pages from which on a text that never changes counts as part of the template.
 _FIXED_PAGES = 5
 
 
@@ -83,91 +88,157 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
     return found
 
 
-def fold(stream: list[str]) -> list[str]:
-    """Turn each stretch that repeats back to back, up to four blocks long, into one group marked ``+``."""
+def _fold(stream: list[str]) -> list[tuple[str, int]]:
+    """The items of :func:`fold`, each with the number of blocks it stands for."""
+    widths = [1] * len(stream)
     for size in range(1, 5):
-        out, i = [], 0
+        out, wide, i = [], [], 0
         while i < len(stream):
             unit, end = stream[i : i + size], i + size
             while len(unit) == size and stream[end : end + size] == unit:
                 end += size
             if end > i + size:
                 out.append(unit[0] if size == 1 and unit[0].endswith("+") else f"({' '.join(unit)})+")
-                i = end
             else:
                 out.append(stream[i])
-                i += 1
-        stream = out
-    return stream
+                end = i + 1
+            wide.append(sum(widths[i:end]))
+            i = end
+        stream, widths = out, wide
+    return list(zip(stream, widths))
+
+
+def fold(stream: list[str]) -> list[str]:
+    """Turn each stretch that repeats back to back, up to four blocks long, into one group marked ``+``."""
+    return [item for item, _ in _fold(stream)]
+
+
+def _bare(item: str) -> str:
+    item = item.rstrip("?")
+    return item[1:-2] if item.endswith(")+") else item
+
+
+def _align(wrapper: list[str], stream: list[str]) -> Iterator[tuple[str, int | None, int | None]]:
+    """The items of :func:`align`, each with its place in ``wrapper`` and in ``stream``."""
+    for what, a, b, c, d in SequenceMatcher(None, [*map(_bare, wrapper)], [*map(_bare, stream)], autojunk=False).get_opcodes():
+        if what == "equal":
+            for i, j in zip(range(a, b), range(c, d)):
+                old, new = wrapper[i], stream[j]
+                repeated, optional = "+" in (old[-2:] + new[-2:]), "?" in (old[-1:] + new[-1:])
+                yield (f"({_bare(old)})+" if repeated else _bare(old)) + "?" * optional, i, j
+        else:
+            yield from ((wrapper[i].rstrip("?") + "?", i, None) for i in range(a, b))
+            yield from ((stream[j].rstrip("?") + "?", None, j) for j in range(c, d))
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
     """Generalise ``wrapper`` so that it also covers ``stream``; both are folded."""
+    return [item for item, _, _ in _align(wrapper, stream)]
 
-    def bare(item: str) -> str:
-        item = item.rstrip("?")
-        return item[1:-2] if item.endswith(")+") else item
 
+def _merge(wrapper: list[dict], other: list[dict]) -> list[dict]:
+    """Align two wrappers; a text stays fixed only if it is the same in both."""
     out = []
-    for what, a, b, c, d in SequenceMatcher(None, [*map(bare, wrapper)], [*map(bare, stream)], autojunk=False).get_opcodes():
-        if what == "equal":
-            for old, new in zip(wrapper[a:b], stream[c:d]):
-                repeated, optional = "+" in (old[-2:] + new[-2:]), "?" in (old[-1] + new[-1])
-                out.append((f"({bare(old)})+" if repeated else bare(old)) + "?" * optional)
-        else:
-            out += [x.rstrip("?") + "?" for x in (*wrapper[a:b], *stream[c:d])]
+    for item, i, j in _align([x["item"] for x in wrapper], [x["item"] for x in other]):
+        found = [x for x in (None if i is None else wrapper[i], None if j is None else other[j]) if x]
+        text = found[0]["text"] if found[0]["text"] == found[-1]["text"] else None
+        out.append({"item": item, "text": text} | {k: sum(x[k] for x in found) for k in ("chars", "pages")})
     return out
 
 
+def _items(found: list[tuple[str, str, int]]) -> Iterator[tuple[str, list[tuple[str, str, int]], int]]:
+    """Each folded item of a page with its blocks that may be article text and a checksum of their text."""
+    at = 0
+    for item, width in _fold([slot for slot, _, _ in found]):
+        own = [block for block in found[at : at + width] if "!" not in block[0]]
+        at += width
+        yield item, own, zlib.crc32("\n".join(text for _, text, _ in own).encode())
+
+
 def infer_wrappers(pages: DataFrame, html_col: str = "html", host_col: str = "host") -> DataFrame:
-    """``host_col``, ``wrapper`` and ``slots`` (those that carry the article) of every host.
+    """``host_col`` and ``wrapper`` of every host that has a page with text.
 
-    Pages of one structure are counted once, so a large host costs no more than
-    its different structures; these are aligned in parts first and the parts
-    then with each other.
+    A wrapper is an array with, for each ``item``, the checksum of its ``text``
+    if that never changes, else NULL, its unlinked ``chars`` and the ``pages``
+    that have it.  Pages that differ in nothing but what is never article text
+    count once.  Pages of one structure are aligned once, so a large host costs
+    no more than its different structures; these are aligned in parts first and
+    the parts then with each other.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct({"text": pa.int64(), "chars": pa.int64()}))
         for batch in batches:
-            shapes, slots = [], []
+            shapes, texts = [], []
             for html in batch.column(1):
-                found = blocks(html.as_py())
-                shapes.append("\n".join(fold([slot for slot, _, _ in found])))
-                totals: dict = {}
-                for slot, text, linked in found:
-                    one = totals.setdefault(slot, [0, 0, 0])
-                    one[0] += max(0, len(text) - linked)
-                    one[1] = zlib.crc32(text.encode(), one[1])
-                    one[2] += 1
-                slots.append([{"slot": k, "chars": v[0], "sum": v[1], "n": v[2]} for k, v in totals.items()])
-            kind = pa.list_(pa.struct({"slot": pa.string(), "chars": pa.int64(), "sum": pa.int64(), "n": pa.int64()}))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shapes, pa.string()), pa.array(slots, kind)], ["host", "shape", "slots"])
+                items = list(_items(blocks(html.as_py())))
+                shapes.append("\n".join(item for item, _, _ in items))
+                texts.append([{"text": text, "chars": sum(max(0, len(t) - linked) for _, t, linked in own)} for _, own, text in items])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shapes, pa.string()), pa.array(texts, kind)], ["host", "shape", "texts"])
+
+    wrapper_type = "array<struct<item:string,text:bigint,chars:bigint,pages:bigint>>"
+    arrow_type = pa.list_(pa.struct({"item": pa.string(), "text": pa.int64(), "chars": pa.int64(), "pages": pa.int64()}))
 
     def merge(table: pa.Table) -> pa.Table:
-        wrapper: list[str] = []
-        for i, shape in enumerate(sorted(table["shape"].to_pylist(), key=lambda s: (len(s), s))):
-            wrapper = align(wrapper, shape.split("\n")) if i else shape.split("\n")
-        return pa.table({"host": table["host"][:1], "shape": pa.array(["\n".join(wrapper)], pa.string())})
+        wrapper, *others = sorted(table["wrapper"].to_pylist(), key=lambda w: (len(w), [x["item"] for x in w]))
+        for other in others:
+            wrapper = _merge(wrapper, other)
+        return pa.table({"host": table["host"][:1], "wrapper": pa.array([wrapper], arrow_type)})
 
     outlined = pages.select(F.col(host_col).alias("host"), F.col(html_col).alias("html")).mapInArrow(
-        outline, "host string, shape string, slots array<struct<slot:string,chars:bigint,sum:bigint,n:bigint>>"
-    ).checkpoint()
-    shapes = outlined.select("host", "shape").distinct().withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(64)))
-    parts = shapes.groupBy("host", "part").applyInArrow(merge, "host string, shape string")
-    wrappers = parts.groupBy("host").applyInArrow(merge, "host string, shape string")
-
-    slots = outlined.select("host", F.inline("slots")).groupBy("host", "slot").agg(
-        F.sum("chars").alias("chars"), F.count("*").alias("pages"), F.max("n").alias("most"), (F.min("sum") == F.max("sum")).alias("same")
+        outline, "host string, shape string, texts array<struct<text:bigint,chars:bigint>>"
+    )
+    items = outlined.distinct().select("host", "shape", F.posexplode("texts").alias("at", "x")).groupBy("host", "shape", "at").agg(
+        F.when(F.min("x.text") == F.max("x.text"), F.min("x.text")).alias("text"), F.sum("x.chars").alias("chars"), F.count("*").alias("pages")
     )
-    fixed = F.col("same") & (F.col("pages") >= _FIXED_PAGES) & (F.col("most") == 1)
-    usable = slots.where(~F.contains("slot", F.lit("!")) & ~fixed)
-    marked = F.col("slot").rlike("(^|/)(article|main)/")
-    # Without an article element, the container that holds the most unlinked text is taken.
-    home = F.when(marked, F.lit("")).otherwise(F.regexp_replace("slot", "/[^/]*$", ""))
-    homes = usable.groupBy("host", marked.alias("marked"), home.alias("home")).agg(F.sum("chars").alias("chars"), F.collect_set("slot").alias("slots"))
-    best = homes.groupBy("host").agg(F.max_by("slots", F.struct("marked", "chars", "home")).alias("slots"))
-    return wrappers.join(best, "host", "left").select(
-        F.col("host").alias(host_col), F.translate("shape", "\n", " ").alias("wrapper"), F.coalesce("slots", F.array().cast("array<string>")).alias("slots")
+    item = F.element_at(F.split("shape", "\n"), F.col("at") + 1).alias("item")
+    in_order = F.array_sort(F.collect_list(F.struct("at", item, "text", "chars", "pages")))
+    shapes = items.groupBy("host", "shape").agg(in_order.alias("wrapper")).select(
+        "host",
+        F.transform("wrapper", lambda x: F.struct(*[x[k].alias(k) for k in ("item", "text", "chars", "pages")])).alias("wrapper"),
+        F.pmod(F.xxhash64("shape"), F.lit(64)).alias("part"),
+    )
+    parts = shapes.groupBy("host", "part").applyInArrow(merge, f"host string, wrapper {wrapper_type}")
+    wrappers = parts.groupBy("host").applyInArrow(merge, f"host string, wrapper {wrapper_type}")
+    return wrappers.withColumnRenamed("host", host_col)
+
+
+@lru_cache(maxsize=64)
+def _parsed(wrapper: str) -> list[dict]:
+    return [x | {"bare": _bare(x["item"])} for x in json.loads(wrapper)]
+
+
+@lru_cache(maxsize=10_000)
+def _reading(wrapper: str, shape: tuple[str, ...]) -> tuple[str, list[int | None]]:
+    """How the wrapper reads pages of one structure without an article element.
+
+    Returns the container that usually holds the most unlinked text of those the
+    pages have, and for each item the checksum of its text in the template.
+    """
+    places = iter(_parsed(wrapper))
+    chars: dict[str, float] = {}
+    fixed = []
+    for item in shape:
+        # A wrapper covers the items of each of its pages in their order.
+        place = next(x for x in places if x["bare"] == _bare(item))
+        fixed.append(place["text"] if place["pages"] >= _FIXED_PAGES else None)
+        own = [slot.split("/")[:-1] for slot in re.split(r"[\s()+]+", item.strip("()+")) if "!" not in slot]
+        if own and fixed[-1] is None:
+            home = "/".join(os.path.commonprefix(own))
+            chars[home] = chars.get(home, 0) + place["chars"] / place["pages"]
+    return max(chars, key=lambda home: (chars[home], home), default=""), fixed
+
+
+def _article(html: str | None, wrapper: str | None) -> str:
+    found = blocks(html)
+    marked = [text for slot, text, _ in found if "!" not in slot and _ARTICLE.search(slot)]
+    if marked or not found:
+        return "\n".join(marked)
+    items = list(_items(found))
+    home, fixed = _reading(wrapper, tuple(item for item, _, _ in items))
+    inside = f"{home}/" if home else ""
+    return "\n".join(
+        text for (_, own, sum_), template in zip(items, fixed) if sum_ != template for slot, text, _ in own if slot.startswith(inside)
     )
 
 
@@ -175,21 +246,20 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", ou
     """Add the article text of each page, its blocks joined by line feeds.
 
     Character references are decoded and white space inside a block becomes one
-    space.  All rows and other columns stay.  NULL and empty pages and pages
-    without an article give an empty text; pages without a host share one wrapper.
+    space.  The article is all text in ``article`` and ``main`` elements; on a
+    page without any, it is the text in the container that usually holds the
+    most in pages of that structure, less what the host's template repeats.
+    All rows and other columns stay.  NULL and empty pages and pages without an
+    article give an empty text; pages without a host share one wrapper.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    kept = [c for c in pages.columns if c not in (out, "_host", "_slots")]
+    kept = [c for c in pages.columns if c not in (out, "_host", "_wrapper")]
     hosted = pages.select(*kept, host.alias("_host"))
-    wrappers = infer_wrappers(hosted, html_col, "_host").select("_host", F.col("slots").alias("_slots"))
+    wrappers = infer_wrappers(hosted, html_col, "_host").select("_host", F.to_json("wrapper", {"ignoreNullFields": "false"}).alias("_wrapper"))
 
     def extract(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for html, slots in columns:
-            texts = []
-            for page, wanted in zip(html, slots):
-                wanted = set(wanted.as_py() or ())
-                texts.append("\n".join(text for slot, text, _ in blocks(page.as_py()) if slot in wanted))
-            yield pa.array(texts, pa.string())
+        for html, wrapper in columns:
+            yield pa.array([_article(page.as_py(), own.as_py()) for page, own in zip(html, wrapper)], pa.string())
 
     joined = hosted.join(wrappers, "_host", "left")
-    return joined.select(*kept, F.arrow_udf(extract, "string")(html_col, "_slots").alias(out))
+    return joined.select(*kept, F.arrow_udf(extract, "string")(html_col, "_wrapper").alias(out))

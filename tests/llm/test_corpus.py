@@ -179,9 +179,25 @@ def test_main_text(spark):
     rows = [(i, "http://h.example/x", page.format(i)) for i in range(6)] + [(7, "http://h.example/y", None), (8, None, "plain"), (9, "", "")]
     out = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert len(out) == 9 and out[7] == out[9] == ""
-    assert out[2].splitlines()[-2:] == ["First bold words 2", "Second"]
+    assert [out[i].splitlines() for i in range(6)] == [["Head & tail", f"First bold words {i}", "Second"] for i in range(6)]
     assert "Nice" not in out[2] and "Menu" not in out[2] and "Buy" not in out[2]
 
 
+def test_main_text_follows_each_page_structure(spark):
+    # Made-up pages of one host: with an article element, in a section, in a division, and copies of one page.
+    note = "<div><p>Made for you by the whole team of this site</div>"
+    story = "A story of some length about the number"
+    pages = [f"<body>{note}<article><p>{story} {i}</article>" for i in range(6)]
+    pages += [f"<body>{note}<section><h1>Part {i}</h1><p>{story} {i}<ul><li>one<li>two {i}</ul></section>" for i in range(6)]
+    pages += [f"<body>{note}<table><tr><td>{story} {i}</table>" for i in range(2)]
+    pages += ["<body><dl><dd>Only this</dl>"] * 6 + ["plain", "plain<p>more"]
+    rows = [(i, "http://h.example/x", page) for i, page in enumerate(pages)]
+    out = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert [out[i] for i in range(6)] == [f"{story} {i}" for i in range(6)]
+    assert [out[i + 6].splitlines() for i in range(6)] == [[f"Part {i}", f"{story} {i}", "one", f"two {i}"] for i in range(6)]
+    assert [out[i] for i in (12, 13)] == [f"{story} {i}" for i in range(2)]
+    assert [out[i] for i in range(14, 22)] == ["Only this"] * 6 + ["plain", "plain\nmore"]
+
+
 def test_words_are_hashed_alike_everywhere():
     assert list(word_hashes("One twO")) == list(word_hashes("...one, two")) and len(word_hashes(None)) == 0
