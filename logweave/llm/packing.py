@@ -1,6 +1,7 @@
 """Tokenizing documents and packing them into training sequences with little padding."""
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -18,12 +19,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 GROUP_DOCS = 20_000
 
 
-def _encoding(ranks: bytes):
+def _encoding(ranks: bytes, added: dict[str, int]):
     import tiktoken
 
     pairs = map(bytes.split, ranks.splitlines())
     return tiktoken.Encoding(
-        "vocabulary", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+        "vocabulary", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=added
     )
 
 
@@ -40,23 +41,30 @@ def tokenize(
     A document is the ids of its whole text, then ``end_id``.  Only a longer one
     is cut, into full pieces after a first piece that takes the remainder.
     Returns ``id_col``, ``piece`` (from 0), ``start`` (ids before it) and ``ids``.
-    NULL and empty texts are the ``end_id`` alone; strings that look like
-    special tokens are ordinary text; other columns are ignored.  ``vocabulary``
-    is a file of byte-pair ranks that the driver reads, by default
-    ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.
+    NULL and empty texts are the ``end_id`` alone; other columns are ignored.
+    ``vocabulary`` is a file of byte-pair ranks that the driver reads, by default
+    ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.  The
+    tokenizer file beside it, of the same name but ending in ``.json``, lists
+    added tokens; each is one id wherever a text holds it.  Without that file
+    there are none.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = {}
+    tokenizer = os.path.splitext(path)[0] + ".json"
+    if os.path.exists(tokenizer):
+        with open(tokenizer, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encoding = _encoding(ranks.value, added)
         for batch in batches:
             for at in range(0, len(batch), 256):  # ids take more room than text
                 part = batch.slice(at, 256)
                 row, piece, start, ids = [], [], [], []
                 for i, text in enumerate(part.column(1)):
-                    found = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id)
+                    found = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id)
                     first = (len(found) - 1) % length + 1
                     cuts = [0, *range(first, len(found), length)]
                     row += [i] * len(cuts)

@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
+import os
 import re
 import zlib
 from collections import Counter
@@ -8,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logweave.llm.decontamination import contamination
 from logweave.llm.embeddings import similar_vectors
@@ -119,6 +121,13 @@ def test_packing(docs):
         assert (group.offset == group.length.cumsum() - group.length).all() and group.length.sum() <= 1024
 
 
+def test_added_tokens_are_one_id(spark):
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n\n b <|endoftext", "none"]
+    pieces = tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.ids[:-1] for r in pieces} == {i: reference.encode(text).ids for i, text in enumerate(texts)}
+
+
 def test_local_search_empties_bins():
     lengths = np.random.default_rng(3).integers(1, 400, 3000)
     where, _ = pack_lengths(lengths, 1024)
