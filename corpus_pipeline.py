@@ -5,6 +5,7 @@ with the columns of ``docs``; the last one returns the packed pieces.  Stages ar
 joined by Parquet tables, so each starts from a finished input.  Documents have
 ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``tables_dir`` also
 holds the ``benchmark`` table.  An empty table passes through every stage.
+Every row is treated by itself, also if its id is NULL or occurs again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,17 @@ from logweave.llm.language import identify_language, learn_languages
 from logweave.llm.minhash import near_duplicates
 from logweave.llm.packing import pack, tokenize
 from logweave.llm.pii import personal_data, redact
-from logweave.session import scratch_path
+from logweave.session import scratch_path, use_checkpoint_root
 from logweave.sources.tables import read_table
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add a number of its own to each row as ``_row``; it is stored, so it stays the same each time the rows are read."""
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set the language by the text and drop documents that have none: NULL texts and those without a letter."""
     found = identify_language(docs, learn_languages(docs), lang_out="_lang", score_out="_score")
@@ -26,20 +34,27 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: one with the smallest id, or without an id if none has one."""
+    use_checkpoint_root(spark)
+    rows = _numbered(spark, docs)
+    members = near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row").drop("kept").checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
+    groups = members.groupBy("cluster_id").agg(F.count("*").alias("n"), F.min(order)["_row"].alias("first")).where("n > 1")
+    dropped = members.join(groups, "cluster_id").where("_row != first").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(spark, docs)
+    hits = benchmark_hits(rows, read_table(spark, tables_dir, "benchmark"), "_row").select("_row").distinct()
+    return rows.join(hits, "_row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the kind of each identifier in its place; ``n_chars`` follows the new text."""
-    return redact(docs, personal_data(docs)).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    rows = _numbered(spark, docs)
+    return redact(rows, personal_data(rows, "_row"), "_row").withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
