@@ -8,6 +8,7 @@ vectors that share one are compared, exactly.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -29,7 +30,7 @@ class CapFilters:
 
     def __init__(self, dimensions: int, directions: int, passed: float, least: int, seed: int = 1):
         rng = np.random.default_rng(seed)
-        words = max(2, int(np.ceil(directions**0.5)))
+        words = self.words(directions)
         self.split = dimensions // 2
         self.left, self.right = (
             c / np.linalg.norm(c, axis=1, keepdims=True) / 2**0.5
@@ -38,6 +39,11 @@ class CapFilters:
         self.limit = NormalDist().inv_cdf(1 - min(0.5, passed / words**2)) / dimensions**0.5
         self.least = min(least, words**2)
 
+    @staticmethod
+    def words(directions: int) -> int:
+        """Code words in each block for at least so many directions."""
+        return max(2, int(np.ceil(directions**0.5)))
+
     def decode(self, vector: np.ndarray) -> np.ndarray:
         """Directions that ``vector`` exceeds the limit on, or the ``least`` best ones if they are fewer."""
         a = self.left @ vector[: self.split] if self.split else np.zeros(len(self.left))
@@ -101,29 +107,38 @@ def similar_vectors(
 
     Returns ``id_col``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable by links) and ``kept`` (whether the
-    row is that one).  The number of filters grows with the table so that one
+    row is that one).  Vectors of each length have filters of their own, as only
+    equally long ones are compared.  Their number grows with the table so that one
     holds about ``bucket`` vectors; fuller ones are compared block by block in
     separate tasks, and no list of pairs leaves a task.  Equal vectors travel as one.
 
-    Vectors that are NULL, all zero, shorter than the longest one, or hold NULL
-    or non-finite values link with nothing.  Rows with a NULL id are left out;
+    Vectors that are NULL, empty, all zero, or hold NULL or non-finite values link
+    with nothing.  Rows with a NULL id are left out;
     rows that repeat count as further vectors.  Other columns are ignored.
     """
     use_checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id is not null")
-    size, count = rows.agg(F.max(F.size("v")), F.count("*")).first()
     sound = (
-        (F.size("v") == (size or 0))
-        & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("v", lambda x: x != 0)
     )
     members = rows.where(F.coalesce(sound, F.lit(False)))
     classes = members.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    filters = CapFilters(max(size or 1, 1), max(64, round(passed * count / bucket)), passed, least)
+    # For each length, how many directions there are and the number of the first one.
+    plan, first = {}, 0
+    for length, count in rows.where("size(v) > 0").groupBy(F.size("v").alias("length")).count().orderBy("length").collect():
+        directions = max(64, round(passed * count / bucket))
+        plan[length] = directions, first
+        first += CapFilters.words(directions) ** 2
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=16)
+        def filters(length: int) -> CapFilters:
+            return CapFilters(length, plan[length][0], passed, least)
+
         for batch in batches:
-            found = [filters.decode(_unit(value.values)) for value in batch.column(0)]
+            units = [_unit(value.values) for value in batch.column(0)]
+            found = [filters(len(unit)).decode(unit) + plan[len(unit)][1] for unit in units]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "copies", "vector", "filters"])
 
     passing = classes.mapInArrow(assign, "id bigint, copies bigint, vector array<double>, filters array<bigint>")

@@ -163,6 +163,14 @@ def test_similar_vectors(spark):
     assert all(out[i].n_links == 0 and out[i].kept for i, _ in odd)
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(6)
+    vectors = [[float(x) for x in rng.normal(size=n)] for n in (16, 16, 24)]
+    rows = [(i, [x * (1 + 0.01 * (i + k) % 0.03) for k, x in enumerate(vectors[i % 3])]) for i in range(12)] + [(12, [1.0] * 25)]
+    out = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert [(out[i].n_links, out[i].component_id) for i in range(13)] == [(3, i % 3) for i in range(12)] + [(0, 12)]
+
+
 def test_classifiers_on_held_out_texts(spark, docs):
     label = F.when(F.col("lang") == "zz", 1).otherwise(0)
     labelled = docs.where("doc_id < 60").withColumns({"toxic": label, "quality": label})
