@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.clustering import cluster_vectors
 from logweave.llm.decontamination import contamination
 from logweave.llm.embeddings import similar_vectors
 from logweave.llm.language import identify_language, learn_languages
@@ -12,6 +13,7 @@ from logweave.llm.packing import checksum, pack, tokenize
 from logweave.llm.pii import KINDS, personal_data, span_list
 from logweave.llm.quality import learn_quality, score_quality
 from logweave.llm.repeats import remove_repeats
+from logweave.llm.sharding import assign_shards, number_slots
 from logweave.llm.toxicity import learn_toxicity, score_toxicity
 from logweave.sources.tables import read_table
 
@@ -112,3 +114,19 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article text of every web page."""
     pages = main_text(read_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Shard and place there of every document, and its shard once there is one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = number_slots(assign_shards(docs, "doc_id", [1.0] * shards, added=1.0))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, with a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
