@@ -16,7 +16,7 @@ from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.session import scratch_path
@@ -85,16 +85,11 @@ def cheapest_edits(marks: str, start: int, goal: int) -> tuple[int, str] | None:
     return found
 
 
-def _marks(rows: DataFrame) -> Column:
-    first = F.substring("role", 1, 1)
-    stripped = F.rtrim(F.col("text"), F.lit(_BLANKS))
-    fault = (
-        F.when(stripped == "", "b")
-        .when(F.col("n") > F.col("first_n"), "d")
-        .when(~F.right(stripped, F.lit(1)).isin(".", "!", "?"), "t")
-        .otherwise("-")
-    )
-    return F.concat(F.when(first.isin("s", "u", "a"), first).otherwise("-"), fault)
+def _fault(text: Column) -> Column:
+    """``b`` for a blank text, ``t`` for a truncated one, else ``-``."""
+    stripped = F.rtrim(text, F.lit(_BLANKS))
+    whole = F.right(stripped, F.lit(1)).isin(".", "!", "?")
+    return F.when(stripped == "", "b").when(whole, "-").otherwise("t")
 
 
 def _paths(spans: pd.Series, marks: pd.Series) -> pd.Series:
@@ -130,8 +125,8 @@ def _chain(spans: Iterator[tuple[str, str]]) -> Iterator[tuple[int, str, str]]:
     return reversed(chain)
 
 
-def _edits_by_turn(chain: Iterator[tuple[int, str, str]]) -> Iterator[tuple[int, str, int, list[str], str | None]]:
-    """Number, edits, cost, inserted roles and new role of each turn; the ending has the number after the last turn."""
+def _edits_by_turn(chain: Iterator[tuple[int, str, str]]) -> Iterator[tuple[int, str | None, str, int, list[str], str | None]]:
+    """Number, marks, edits, cost, inserted roles and new role of each turn; the ending has the number after the last turn."""
     n, edits, cost, inserted = 1, "", 0, []
     for state, marks, letters in chain:
         place = 0
@@ -152,23 +147,29 @@ def _edits_by_turn(chain: Iterator[tuple[int, str, str]]) -> Iterator[tuple[int,
                 else:
                     state, cost = _NEXT[state], cost + REROLE
                     role = _ROLES[state]
-            yield n, edits, cost, inserted, role
+            yield n, initial + fault, edits, cost, inserted, role
             n, place, edits, cost, inserted = n + 1, place + 1, "", 0, []
     if edits:
-        yield n, edits, cost, inserted, None
+        yield n, None, edits, cost, inserted, None
 
 
 def _decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Edits of every turn, from spans that come in order and conversation by conversation."""
     spans = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-    out = []
+    columns, out = ["conversation", "n", "marks", "edits", "cost", "inserted", "new_role"], []
     for key, group in groupby(spans, key=lambda row: row[0]):
         for turn in _edits_by_turn(_chain((marks, paths) for _, _, marks, paths in group)):
             out.append((key, *turn))
             if len(out) == 10_000:
-                yield pd.DataFrame(out, columns=["conversation", "n", "edits", "cost", "inserted", "new_role"])
+                yield pd.DataFrame(out, columns=columns)
                 out = []
-    yield pd.DataFrame(out, columns=["conversation", "n", "edits", "cost", "inserted", "new_role"])
+    yield pd.DataFrame(out, columns=columns)
+
+
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def repair_turns(
@@ -197,16 +198,22 @@ def repair_turns(
         F.col(id_col).alias("conversation"), F.col(turn_col).alias("turn"), blank(role_col).alias("role"), blank(text_col).alias("text")
     ).where("conversation is not null")
     order = Window.partitionBy("conversation").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
-    pair = F.concat(F.lag(F.substring("role", 1, 1)).over(order), F.substring("role", 1, 1))
-    path = scratch_path(spark, "turns")
-    rows.withColumns({"n": F.row_number().over(order), "illegal": F.coalesce(~pair.isin("su", "ua", "au"), F.lit(False))}).write.parquet(path)
-    rows = spark.read.parquet(path)
-
-    # Only texts that occur again are joined, each by its digest.
+    initial = F.substring("role", 1, 1)
+    numbered = rows.withColumns({
+        "n": F.row_number().over(order),
+        "illegal": F.coalesce(~F.concat(F.lag(initial).over(order), initial).isin("su", "ua", "au"), F.lit(False)),
+        "initial": F.when(initial.isin("s", "u", "a"), initial).otherwise("-"),
+        "fault": _fault(F.col("text")),
+        "digest": F.sha2("text", 256),
+    })
+    rows = _stored(spark, "turns", numbered)
+
+    # From here on, texts are read only to write the repaired lines.
     same = ["conversation", "role", "digest"]
-    digests = rows.withColumn("digest", F.sha2("text", 256))
-    again = digests.groupBy(*same).agg(F.min("n").alias("first_n"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
-    marked = digests.join(again, same, "left").select("conversation", "n", _marks(digests).alias("marks"))
+    again = rows.groupBy(*same).agg(F.min("n").alias("first_n"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
+    repeats = (F.col("n") > F.col("first_n")) & (F.col("fault") != "b")
+    marks = F.concat("initial", F.when(repeats, "d").otherwise(F.col("fault")))
+    marked = rows.join(again, same, "left").select("conversation", "n", marks.alias("marks"))
     spans = marked.groupBy("conversation", F.floor((F.col("n") - 1) / _SPAN).alias("span")).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", "marks"))), lambda t: t["marks"]), "").alias("marks")
     )
@@ -215,9 +222,9 @@ def repair_turns(
     decided = (
         searched.repartition("conversation")
         .sortWithinPartitions("conversation", "span")
-        .mapInPandas(_decide, f"conversation {id_type}, n int, edits string, cost long, inserted array<string>, new_role string")
+        .mapInPandas(_decide, f"conversation {id_type}, n int, marks string, edits string, cost long, inserted array<string>, new_role string")
     )
-    both = decided.join(rows, ["conversation", "n"], "left").join(marked, ["conversation", "n"], "left")
+    both = _stored(spark, "edits", decided).join(rows, ["conversation", "n"], "left")
     added = F.transform("inserted", lambda role: F.concat(role, F.lit(":")))
     own = F.concat(F.coalesce("new_role", "role"), F.lit(":"), "text")
     stays = F.col("edits").rlike("[KR]$")
