@@ -1,11 +1,14 @@
 """Command line: run the ingestion job, a backfill or a report.
 
     python -m logweave ingest  <landing> <table> --checkpoint <dir> [--quarantine <dir>]
+    python -m logweave launch  <events> --settings <file or table> [--profile <name>]
     python -m logweave backfill <landing> <table> [--quarantine <dir>]
     python -m logweave report  <name> <tables_dir> <out>
 
-(or ``spark-submit logweave/__main__.py ...`` on a cluster).  ``ingest`` runs until
-stopped; ``--drain`` processes what has landed and exits.
+(or ``spark-submit logweave/__main__.py ...`` on a cluster).  ``ingest`` follows landed
+text files, or pushed events with ``--events``.  ``launch`` ingests pushed events as a
+settings profile says.  Both run until stopped; ``--drain`` processes what has landed
+and exits.
 """
 
 import argparse
@@ -42,6 +45,13 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--max-files-per-trigger", type=int)
     ingest.add_argument("--by-date", action="store_true", help="lay the table out by record date")
     ingest.add_argument("--drain", action="store_true", help="process what has landed, then stop")
+    ingest.add_argument("--events", action="store_true", help="the landing folder holds pushed events as Parquet")
+    launch = sub.add_parser("launch", help="ingest pushed events with the settings of a profile")
+    launch.add_argument("landing")
+    launch.add_argument("--settings", required=True, help="a .properties file, or a Parquet table of settings entries")
+    launch.add_argument("--profile", action="append", help="profile to start, may be repeated; all valid ones if omitted")
+    launch.add_argument("--max-files-per-trigger", type=int)
+    launch.add_argument("--drain", action="store_true", help="process what has landed, then stop")
     backfill = sub.add_parser("backfill", help="parse every landed file once as a batch")
     backfill.add_argument("landing")
     backfill.add_argument("table")
@@ -54,14 +64,31 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"logweave-{args.command}").getOrCreate()
-    from logweave.sources.tables import read_log_lines
+    from logweave.operators.events import decode_events
+    from logweave.sources.tables import read_event_stream, read_log_lines, read_properties
+    from logweave.streaming.triggers import drain
 
-    if args.command == "ingest":
+    def pushed_lines():
+        return decode_events(
+            read_event_stream(spark, args.landing, max_files_per_trigger=args.max_files_per_trigger, body_only=True)
+        )
+
+    if args.command == "launch":
+        from logweave.streaming.profiles import launch_profiles
+
+        one_file = args.settings.endswith(".properties")
+        entries = read_properties(spark, args.settings) if one_file else spark.read.parquet(args.settings)
+        runs = launch_profiles(entries, pushed_lines(), args.profile)
+        if args.drain:
+            drain([query for run in runs for query in run.queries])
+        elif runs:
+            spark.streams.awaitAnyTermination()
+    elif args.command == "ingest":
         from logweave.streaming.ingest import ingest_stream
-        from logweave.streaming.triggers import drain
 
+        landed = read_log_lines(spark, args.landing, max_files_per_trigger=args.max_files_per_trigger) if not args.events else pushed_lines()
         queries = ingest_stream(
-            read_log_lines(spark, args.landing, max_files_per_trigger=args.max_files_per_trigger),
+            landed,
             args.table,
             args.checkpoint,
             quarantine_path=args.quarantine,

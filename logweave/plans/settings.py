@@ -10,7 +10,10 @@ from logweave.operators.settings import (
     DEFAULT_OUTPUT_PATH,
 )
 from logweave.operators.settings import resolve_job_settings as resolve
-from logweave.sources.tables import read_table
+from logweave.operators.events import decode_events
+from logweave.session import scratch_path
+from logweave.sources.tables import read_event_stream, read_table
+from logweave.streaming.profiles import run_profiles
 
 
 def resolve_job_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +21,16 @@ def resolve_job_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve(read_table(spark, tables_dir, "job_settings"))
 
 
+def launch_ingest_profiles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest the pushed events once with each valid profile and count what every run stored.
+
+    Tables and checkpoints lie under ``root``, a new folder under the session's
+    checkpoint folder unless given, instead of where the profiles say.
+    """
+    events = read_event_stream(spark, f"{tables_dir.rstrip('/')}/agent_events.parquet", body_only=True)
+    return run_profiles(read_table(spark, tables_dir, "job_settings"), decode_events(events), root or scratch_path(spark, "profiles"))
+
+
 RESOLVE_JOB_SETTINGS_SQL = rf"""
 WITH latest AS (
   SELECT profile, name, regexp_replace(arg_max(value, line_no), '^[ \t\f]+', '') AS value

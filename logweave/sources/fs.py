@@ -28,6 +28,18 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_properties(spark: SparkSession, path: str) -> dict[str, str]:
+    """Names and values of a Java properties file."""
+    fs, hpath = _fs_and_path(spark, path)
+    properties = spark.sparkContext._jvm.java.util.Properties()
+    stream = fs.open(hpath)
+    try:
+        properties.load(stream)
+    finally:
+        stream.close()
+    return {name: properties.getProperty(name) for name in properties.stringPropertyNames()}
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small marker file."""
     fs, hpath = _fs_and_path(spark, path)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.sources import fs
 from logweave.schema import AGENT_EVENT, EVENT_LOG, EVENT_LOG_COLUMNS, LINE
 
 
@@ -44,6 +45,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool =
     return spread(df) if parallel else df
 
 
+def read_properties(spark: SparkSession, path: str, profile: str | None = None) -> DataFrame:
+    """Settings of one properties file as ``profile``, ``line_no``, ``name`` and ``value`` rows.
+
+    The profile is named after the file unless a name is given.  Comments, escapes
+    and continued lines are read as Java reads them; of a repeated name only the
+    last value is there.
+    """
+    properties = fs.read_properties(spark, path)
+    profile = profile or path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".properties")
+    entries = [(profile, i, name, value) for i, (name, value) in enumerate(sorted(properties.items()), 1)]
+    return spark.createDataFrame(entries or [(profile, 1, "", None)], "profile string, line_no int, name string, value string")
+
+
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """Every appended batch of an event-log folder as one table.
 
