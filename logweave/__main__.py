@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--max-files-per-trigger", type=int)
     ingest.add_argument("--by-date", action="store_true", help="lay the table out by record date")
     ingest.add_argument("--drain", action="store_true", help="process what has landed, then stop")
+    ingest.add_argument("--whole-files", action="store_true", help="keep byte-order marks; each file must fit in memory")
     ingest.add_argument("--events", action="store_true", help="the landing folder holds pushed events as Parquet")
     launch = sub.add_parser("launch", help="ingest pushed events with the settings of a profile")
     launch.add_argument("landing")
@@ -86,9 +87,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest":
         from logweave.streaming.ingest import ingest_stream
 
-        landed = read_log_lines(spark, args.landing, max_files_per_trigger=args.max_files_per_trigger) if not args.events else pushed_lines()
         queries = ingest_stream(
-            landed,
+            pushed_lines()
+            if args.events
+            else read_log_lines(
+                spark, args.landing, max_files_per_trigger=args.max_files_per_trigger, whole_files=args.whole_files
+            ),
             args.table,
             args.checkpoint,
             quarantine_path=args.quarantine,

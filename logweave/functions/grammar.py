@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 # 5 optional call, 6 method name, 7 payload between the braces.
 LOG_LINE_PATTERN = r"\A(\d{17})\s+(\w+)\s*-?\s*(R|\d+)\s+([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})(\s+(\w+)\s*-?\s*\{(.*?)\})?\z"
 
+# The same grammar for request ids in either case, which lines are repaired with.
+ANY_CASE_LINE_PATTERN = LOG_LINE_PATTERN.replace("[0-9a-f]", "[0-9a-fA-F]")
+
 # One key-value pair inside a payload; pairs are found left to right and
 # everything between them is skipped.
 ARG_PAIR_PATTERN = r"\"?(\w+)\"?\s*:\s*\"?(\w+)\"?"
@@ -43,7 +46,7 @@ def is_valid_line(line: Column) -> Column:
     return F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
 
 
-def rewrite_groups(line: Column) -> Column:
+def rewrite_groups(line: Column, pattern: str = LOG_LINE_PATTERN) -> Column:
     """The line's groups joined by line feeds, or the line unchanged if it does not match.
 
     For a matching line the result always differs from the line: without a
@@ -53,7 +56,7 @@ def rewrite_groups(line: Column) -> Column:
     :func:`is_valid_line` (NULL for a NULL line), and one regex pass both
     validates and extracts.
     """
-    return F.regexp_replace(line, LOG_LINE_PATTERN, _PARTS_TEMPLATE)
+    return F.regexp_replace(line, pattern, _PARTS_TEMPLATE)
 
 
 def split_groups(rewritten: Column) -> Column:

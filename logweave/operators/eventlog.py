@@ -284,3 +284,39 @@ def new_records_only(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     old = keyed(stored).dropDuplicates(cols).select(*[F.col(c).alias(f"_old_{c}") for c in cols])
     cond = [inc[c].eqNullSafe(old[f"_old_{c}"]) for c in cols]
     return inc.join(old, cond, "left_anti").select(*EVENT_LOG_COLUMNS)
+
+
+def user_retention_by_cohort(df: DataFrame) -> DataFrame:
+    """How many users of each first day have calls again, by the number of days since.
+
+    A user's calls are first reduced to the days they fall on, inside every task,
+    so the busiest user is one row for each day afterwards.
+    """
+    days = df.select(user_id().alias("user_id"), "date").where("user_id is not null and date is not null").distinct()
+    cohort = F.min("date").over(Window.partitionBy("user_id"))
+    active = (
+        days.withColumn("cohort", cohort)
+        .groupBy("cohort", F.date_diff("date", "cohort").alias("days_after"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    # Every user of a cohort has a call on its first day.
+    everyone = F.max(F.when(F.col("days_after") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_users", everyone).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
+#: Arguments that name a person or what belongs to one.
+PERSONAL_KEYS = ("userId", "targetId", "phone", "deviceId", "token")
+
+
+def pseudonymise(df: DataFrame, secret: str, keys: tuple[str, ...] = PERSONAL_KEYS) -> DataFrame:
+    """Records whose arguments ``keys`` hold pseudonyms instead of their values.
+
+    A pseudonym is the SHA-256 of the secret followed by the value, so a value has
+    the same one under every key and in every copy made with the secret, while
+    nobody without it can look a value up.  NULL values and NULL or empty maps
+    stay as they are.
+    """
+    def hide(key: Column, value: Column) -> Column:
+        return F.when(key.isin(*keys), F.sha2(F.concat(F.lit(secret), value), 256)).otherwise(value)
+
+    return df.withColumn("args", F.transform_values("args", hide))

@@ -338,3 +338,66 @@ def host_health(lines: DataFrame, files: DataFrame, late_after_s: float = 10800)
         .withColumn("reject_share", F.when(F.col("lines") > 0, F.col("rejected") / F.col("lines")))
         .withColumn("late_share", F.when(F.col("lines") > 0, F.col("late_lines") / F.col("lines")))
     )
+
+
+def error_stack_traces(lines: DataFrame, span: int = 10_000) -> DataFrame:
+    """Stack traces with the position and fields of the valid line that each follows.
+
+    A trace line starts with a tab or with ``Caused by:``.  Consecutive ones
+    belong to the line right before them in their file; a trace after a rejected
+    line, or at the start of a file, has no record and is left out.
+
+    A file is cut into ranges of ``span`` line numbers, each looked through by a
+    task of its own.  A trace that begins a range finds its line in the summary
+    of the ranges before it, which holds one line for each.
+    """
+    is_trace = F.col("line").startswith("\t") | F.col("line").startswith("Caused by:")
+    ranges = lines.select(*POS, "line", is_trace.alias("_trace"), F.floor(F.col("line_no") / span).alias("_range"))
+    other = F.when(~F.col("_trace"), F.struct("line_no", "line"))
+    so_far = Window.partitionBy("file_id", "_range").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    traces = ranges.withColumn("_near", F.last(other, ignorenulls=True).over(so_far)).where("_trace")
+    before = Window.partitionBy("file_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    last_lines = ranges.groupBy("file_id", "_range").agg(F.max(other).alias("_last"))
+    earlier = last_lines.select("file_id", "_range", F.last("_last", ignorenulls=True).over(before).alias("_far"))
+    owned = traces.join(earlier, ["file_id", "_range"]).select(
+        "file_id", F.coalesce("_near", "_far").alias("_owner"), F.struct("line_no", "line").alias("_part")
+    )
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list("_part")), lambda part: part["line"]), "\n")
+    runs = (
+        owned.where(F.col("_owner").isNotNull())
+        .groupBy("file_id", F.col("_owner.line_no").alias("line_no"))
+        .agg(F.first("_owner.line").alias("line"), F.count(F.lit(1)).alias("trace_lines"), joined.alias("trace"))
+    )
+    return parse_fields(runs).select(*POS, "logLevel", "requestId", "methodName", "trace_lines", "trace")
+
+
+def landing_completeness(shipped: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every file that was announced or has landed, and whether all of it arrived.
+
+    ``shipped`` has ``file_id``, ``host``, ``line_count`` and ``byte_count``.  The
+    status is the first that applies: ``unannounced``, ``missing`` (not landed),
+    ``truncated`` (fewer lines or bytes than announced), ``longer`` (more of
+    either) or ``complete``.  A landed line counts its UTF-8 bytes and its line
+    feed; without an announced number of bytes only lines are compared.
+    """
+    content = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(F.octet_length("line") + F.lit(1)).alias("_bytes")
+    )
+    landed = files.select("file_id", F.col("host").alias("_host"), F.lit(True).alias("_landed")).join(content, "file_id", "left")
+    both = shipped.select("file_id", "host", "line_count", "byte_count", F.lit(True).alias("_sent")).join(landed, "file_id", "full")
+    n = F.coalesce("_lines", F.lit(0)).cast("bigint")
+    size = F.coalesce("_bytes", F.lit(0))
+    status = (
+        F.when(F.col("_sent").isNull(), "unannounced")
+        .when(F.col("_landed").isNull(), "missing")
+        .when((n < F.col("line_count")) | (size < F.col("byte_count")), "truncated")
+        .when((n > F.col("line_count")) | (size > F.col("byte_count")), "longer")
+        .otherwise("complete")
+    )
+    return both.select(
+        "file_id",
+        F.coalesce("host", "_host").alias("host"),
+        F.col("line_count").alias("sent_lines"),
+        F.when(F.col("_landed"), n).alias("landed_lines"),
+        status.alias("status"),
+    )

@@ -31,10 +31,10 @@ def rejected_lines(df: DataFrame, line: str = "line") -> DataFrame:
     return df.where(~G.is_valid_line(F.col(line)))
 
 
-def _with_parts(df: DataFrame, line: str) -> DataFrame:
+def _with_parts(df: DataFrame, line: str, pattern: str = G.LOG_LINE_PATTERN) -> DataFrame:
     # One regex pass per line: the rewrite both decides validity and carries
     # the groups.  It is fenced off so the filter does not re-run it.
-    rewritten = computed_once(df, df.columns, [G.rewrite_groups(F.col(line)).alias("_rewritten")])
+    rewritten = computed_once(df, df.columns, [G.rewrite_groups(F.col(line), pattern).alias("_rewritten")])
     return (
         rewritten.where(F.col("_rewritten") != F.col(line))
         .withColumn(_PARTS, G.split_groups(F.col("_rewritten")))
@@ -97,16 +97,19 @@ def parse_fields(df: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def parse_logs(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_logs(
+    df: DataFrame, line: str = "line", keep: list[str] | None = None, pattern: str = G.LOG_LINE_PATTERN
+) -> DataFrame:
     """Typed event records from lines; lines that do not match are dropped.
 
     The result has ``keep`` columns (default none) followed by the six
     event-log columns in their stored order.  ``args`` is NULL without a call
-    and otherwise the argument map (possibly empty).
+    and otherwise the argument map (possibly empty).  ``pattern`` is the line
+    grammar to match, with the groups of :data:`logweave.functions.grammar.LOG_LINE_PATTERN`.
     """
     keep = list(keep or [])
     fields = computed_once(
-        _with_parts(df, line),
+        _with_parts(df, line, pattern),
         keep,
         [
             F.when(_method().isNotNull(), pair_keys(_part(G.PAYLOAD))).alias("_keys"),
@@ -122,6 +125,27 @@ def parse_logs(df: DataFrame, line: str = "line", keep: list[str] | None = None)
     return computed_once(fields, keep, [args] + [F.col(c) for c in EVENT_LOG_COLUMNS[1:]])
 
 
+def unwrapped(line: Column) -> Column:
+    """A line without white space and byte-order marks around it."""
+    return F.trim(line, F.lit(" \t\n\x0b\f\r\ufeff"))
+
+
+def is_recoverable(line: Column) -> Column:
+    """True for a rejected line that is spoilt only by what stands around it or by an upper-case request id."""
+    return ~G.is_valid_line(line) & F.coalesce(unwrapped(line).rlike(G.ANY_CASE_LINE_PATTERN), F.lit(False))
+
+
+def recover_lines(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Event records of the lines that :func:`is_recoverable` names, each with its request id in lower case.
+
+    Valid lines give nothing here, so these records and those of :func:`parse_logs`
+    never come from the same line.
+    """
+    spoilt = df.where(is_recoverable(F.col(line))).withColumn(line, unwrapped(F.col(line)))
+    records = parse_logs(spoilt, line, keep, G.ANY_CASE_LINE_PATTERN)
+    return records.withColumn("requestId", F.lower("requestId"))
+
+
 def explode_arg_pairs(df: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
     """One row per key-value pair of each payload, with its 0-based position."""
     keep = list(keep or [])

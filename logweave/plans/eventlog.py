@@ -110,12 +110,26 @@ def render_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.render_records(_event_log(spark, tables_dir))
 
 
+def user_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who come back in the days after their first call, by the day of that call."""
+    return E.user_retention_by_cohort(_event_log(spark, tables_dir))
+
+
 # --- DuckDB SQL computing the same results ----------------------------------
 _FLAT_ARGS = (
     "array_to_string(list_transform(list_sort(map_entries(args)), lambda e: e.key || '=' || coalesce(e.value, 'null')), ',')"
 )
 _USER = "element_at(args, 'userId')[1]"
 
+USER_RETENTION_BY_COHORT_SQL = """
+WITH days AS (SELECT DISTINCT args['userId'] AS user_id, date FROM event_log WHERE args['userId'] IS NOT NULL AND date IS NOT NULL),
+first AS (SELECT user_id, min(date) AS cohort FROM days GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_users FROM first GROUP BY cohort)
+SELECT cohort, CAST(date - cohort AS INT) AS days_after, count(*) AS users, any_value(cohort_users) AS cohort_users,
+       count(*) / any_value(cohort_users) AS share
+FROM days JOIN first USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, date
+"""
+
 READ_EVENT_LOG_SQL = "SELECT args, date, eventType, logLevel, methodName, requestId FROM event_log"
 
 SCAN_EVENT_LOG_DATE_RANGE_SQL = (

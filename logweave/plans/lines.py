@@ -125,11 +125,21 @@ def host_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.host_health(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def error_stack_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stack traces with the log record that raised them."""
+    return L.error_stack_traces(_lines(spark, tables_dir))
+
+
+def landing_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each file that the shippers announced has landed in full."""
+    return L.landing_completeness(read_table(spark, tables_dir, "shipped_files"), _files(spark, tables_dir), _lines(spark, tables_dir))
+
+
 # --- DuckDB SQL computing the same results ----------------------------------
 # The grammar in RE2 syntax: RE2's \s lacks \v and its '.' only excludes \n,
 # so whitespace and the payload's characters are spelled out.
 _WS = r"[ \t\n\x0B\f\r]"
-_LINE_RE2 = (
+LINE_RE2 = (
     r"(\d{17})" + _WS + r"+(\w+)" + _WS + r"*-?" + _WS + r"*(R|\d+)" + _WS + r"+"
     r"([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"
     r"(" + _WS + r"+(\w+)" + _WS + r"*-?" + _WS + r"*\{([^\n\r\x{85}\x{2028}\x{2029}]*?)\})?"
@@ -142,13 +152,15 @@ _STAMP_TS = (
     " + CAST(substr(stamp, 9, 2) AS BIGINT) * 3600 + CAST(substr(stamp, 11, 2) AS BIGINT) * 60"
     " + CAST(substr(stamp, 13, 2) AS BIGINT)) * 1000 + CAST(substr(stamp, 15, 3) AS BIGINT)))"
 )
-PARSED_LINES_CTE = f"""
+def parsed_lines_cte(source: str, pattern: str) -> str:
+    """Common table expressions that end in ``parsed``, the fields of the lines of ``source`` that match ``pattern``."""
+    return f"""
 WITH m AS (
   SELECT file_id, line_no, line,
-         regexp_extract(line, '^{_LINE_RE2}$',
+         regexp_extract(line, '^{pattern}$',
                         ['stamp', 'level', 'etype', 'rid', 'call', 'method', 'payload']) AS g
-  FROM log_lines
-  WHERE regexp_full_match(line, '{_LINE_RE2}')
+  FROM {source}
+  WHERE regexp_full_match(line, '{pattern}')
 ), f AS (
   SELECT file_id, line_no, line, g.stamp AS stamp, g.level AS logLevel, g.etype AS eventType,
          g.rid AS requestId, nullif(g.method, '') AS methodName,
@@ -161,17 +173,20 @@ WITH m AS (
   FROM f
 )
 """
+
+
+PARSED_LINES_CTE = parsed_lines_cte("log_lines", LINE_RE2)
 ARGS_MAP_SQL_EXPR = (
     "CASE WHEN methodName IS NULL THEN NULL ELSE map_from_entries(list_transform("
     "list_filter(list_zip(k, v, generate_series(1, len(k))), lambda e: NOT list_contains(k[e[3] + 1:], e[1])),"
     " lambda e: {'key': e[1], 'value': e[2]})) END"
 )
 
-VALID_LOG_LINES_SQL = f"SELECT file_id, line_no, line FROM log_lines WHERE regexp_full_match(line, '{_LINE_RE2}')"
+VALID_LOG_LINES_SQL = f"SELECT file_id, line_no, line FROM log_lines WHERE regexp_full_match(line, '{LINE_RE2}')"
 
 REJECTED_LOG_LINES_SQL = (
     f"SELECT file_id, line_no, line FROM log_lines "
-    f"WHERE NOT coalesce(regexp_full_match(line, '{_LINE_RE2}'), false)"
+    f"WHERE NOT coalesce(regexp_full_match(line, '{LINE_RE2}'), false)"
 )
 
 EXTRACT_LOG_HEADER_SQL = PARSED_LINES_CTE + "SELECT file_id, line_no, stamp, logLevel, eventType, requestId FROM parsed"
@@ -213,7 +228,7 @@ SELECT f.file_id, f.host, coalesce(c.lines, 0) AS lines, coalesce(c.rejected, 0)
 FROM landed_files f
 LEFT JOIN (
   SELECT file_id, count(*) AS lines,
-         count(*) FILTER (WHERE NOT coalesce(regexp_full_match(line, '{_LINE_RE2}'), false)) AS rejected
+         count(*) FILTER (WHERE NOT coalesce(regexp_full_match(line, '{LINE_RE2}'), false)) AS rejected
   FROM log_lines GROUP BY file_id) c
 ON f.file_id = c.file_id
 """
@@ -259,7 +274,7 @@ FROM parsed GROUP BY 1
 
 HOST_HEALTH_REPORT_SQL = PARSED_LINES_CTE + f""", per_file AS (
   SELECT file_id, count(*) AS n,
-         count(*) FILTER (WHERE NOT coalesce(regexp_full_match(line, '{_LINE_RE2}'), false)) AS rej
+         count(*) FILTER (WHERE NOT coalesce(regexp_full_match(line, '{LINE_RE2}'), false)) AS rej
   FROM log_lines GROUP BY file_id
 ), late AS (
   SELECT p.file_id, count(*) AS late FROM parsed p JOIN landed_files l ON p.file_id = l.file_id
@@ -276,3 +291,24 @@ LEFT JOIN late lt ON f.file_id = lt.file_id
 LEFT JOIN resent r ON f.file_id = r.file_id
 GROUP BY f.host
 """
+
+ERROR_STACK_TRACES_SQL = PARSED_LINES_CTE + """, marked AS (
+  SELECT *, starts_with(line, chr(9)) OR starts_with(line, 'Caused by:') AS trace_line FROM log_lines
+), owned AS (
+  SELECT *, max(CASE WHEN NOT trace_line THEN line_no END) OVER (PARTITION BY file_id ORDER BY line_no) AS owner FROM marked
+)
+SELECT p.file_id, p.line_no, p.logLevel, p.requestId, p.methodName, count(*) AS trace_lines,
+       string_agg(o.line, chr(10) ORDER BY o.line_no) AS trace
+FROM owned o JOIN parsed p ON o.file_id = p.file_id AND o.owner = p.line_no
+WHERE o.trace_line GROUP BY ALL
+"""
+
+LANDING_COMPLETENESS_SQL = """
+WITH content AS (SELECT file_id, count(*) AS n, sum(octet_length(encode(line)) + 1) AS size FROM log_lines GROUP BY file_id),
+landed AS (SELECT file_id, host, coalesce(n, 0) AS n, coalesce(size, 0) AS size FROM landed_files LEFT JOIN content USING (file_id))
+SELECT coalesce(s.file_id, l.file_id) AS file_id, coalesce(s.host, l.host) AS host, s.line_count AS sent_lines, l.n AS landed_lines,
+       CASE WHEN s.file_id IS NULL THEN 'unannounced' WHEN l.file_id IS NULL THEN 'missing'
+            WHEN l.n < s.line_count OR l.size < s.byte_count THEN 'truncated'
+            WHEN l.n > s.line_count OR l.size > s.byte_count THEN 'longer' ELSE 'complete' END AS status
+FROM shipped_files s FULL JOIN landed l ON s.file_id = l.file_id
+"""

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from logweave.functions.args import args_sort_key
 from logweave.operators import eventlog as E
+from logweave.plans.lines import ARGS_MAP_SQL_EXPR, LINE_RE2, REJECTED_LOG_LINES_SQL, parsed_lines_cte
 from logweave.sources.sinks import append_event_log, write_event_log
-from logweave.operators.parse import parse_logs
+from logweave.operators.parse import is_recoverable, parse_logs, recover_lines, rejected_lines
 from logweave.sources.tables import read_event_log, read_table, spread
 from logweave.session import scratch_path
 
@@ -73,6 +74,45 @@ def limit_output_files(spark: SparkSession, tables_dir: str, out: str | None = N
     return read_event_log(spark, out)
 
 
+def pseudonymise_event_log(
+    spark: SparkSession, tables_dir: str, out: str | None = None, secret: str = "example-secret"
+) -> DataFrame:
+    """Write a copy of the event log in which people, phones, devices and tokens are pseudonyms.
+
+    Keep ``secret`` to yourself and use the same one for copies that should match;
+    the default is public and only good for trying the job out.
+    """
+    out = out or scratch_path(spark, "pseudonymous-event-log")
+    write_event_log(E.pseudonymise(_event_log(spark, tables_dir), secret), out)
+    return read_event_log(spark, out)
+
+
+def recover_records(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Append the records of recoverable lines to an event log and keep the other rejected lines as text.
+
+    ``lines`` has ``file_id``, ``line_no`` and ``line``; see
+    :func:`logweave.operators.parse.recover_lines`.  Returns the recovered records
+    with their positions.
+    """
+    staged = scratch_path(spark, "recovered")
+    recover_lines(lines, keep=["file_id", "line_no"]).write.parquet(staged)
+    recovered = spark.read.parquet(staged)
+    append_event_log(recovered, table_path)
+    still = rejected_lines(lines).where(~is_recoverable(F.col("line")))
+    still.select("line").write.mode("append").option("lineSep", "\n").text(quarantine_path)
+    return recovered
+
+
+def recover_rejected_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Go through the rejected lines again: store what can be recovered, quarantine the rest.
+
+    The table and the quarantine lie in ``event_log`` and ``rejected_lines`` under ``out``.
+    """
+    out = (out or scratch_path(spark, "recovery")).rstrip("/")
+    lines = read_table(spark, tables_dir, "log_lines", parallel=True)
+    return recover_records(spark, lines, f"{out}/event_log", f"{out}/rejected_lines")
+
+
 def merge_new_records(spark: SparkSession, table_path: str, records: DataFrame) -> DataFrame:
     """Append to a stored event log only the records it does not hold yet.
 
@@ -95,3 +135,22 @@ def merge_parsed_into_event_log(spark: SparkSession, tables_dir: str, table_path
     """Merge the records parsed from ``log_lines`` into the event log at ``table_path``."""
     records = parse_logs(read_table(spark, tables_dir, "log_lines"))
     return merge_new_records(spark, table_path, records)
+
+
+# --- DuckDB SQL computing the same results ----------------------------------
+PSEUDONYMISE_EVENT_LOG_SQL = f"""
+SELECT map_from_entries(list_transform(map_entries(args), lambda e: {{'key': e.key, 'value':
+         CASE WHEN e.key IN {E.PERSONAL_KEYS} THEN sha256('example-secret' || e.value) ELSE e.value END}})) AS args,
+       date, eventType, logLevel, methodName, requestId
+FROM event_log
+"""
+
+RECOVER_REJECTED_LINES_SQL = parsed_lines_cte(
+    f"(SELECT file_id, line_no, trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(65279)) AS line"
+    f" FROM ({REJECTED_LOG_LINES_SQL}))",
+    LINE_RE2.replace("[0-9a-f]", "[0-9a-fA-F]"),
+) + f"""
+SELECT file_id, line_no, {ARGS_MAP_SQL_EXPR} AS args, CAST(ts AS DATE) AS date, eventType, logLevel,
+       methodName, lower(requestId) AS requestId
+FROM parsed
+"""

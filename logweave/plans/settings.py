@@ -27,7 +27,8 @@ def launch_ingest_profiles(spark: SparkSession, tables_dir: str, root: str | Non
     Tables and checkpoints lie under ``root``, a new folder under the session's
     checkpoint folder unless given, instead of where the profiles say.
     """
-    events = read_event_stream(spark, f"{tables_dir.rstrip('/')}/agent_events.parquet", body_only=True)
+    # A stream can follow a folder but not a file, unless a pattern names it; the table may be either.
+    events = read_event_stream(spark, f"{tables_dir.rstrip('/')}/agent_events.parque[t]", body_only=True)
     return run_profiles(read_table(spark, tables_dir, "job_settings"), decode_events(events), root or scratch_path(spark, "profiles"))
 
 

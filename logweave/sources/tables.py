@@ -75,6 +75,7 @@ def read_log_lines(
     max_files_per_trigger: int | None = None,
     with_file: bool = False,
     options: dict | None = None,
+    whole_files: bool = False,
 ) -> DataFrame:
     """One row per line of the text files under ``path``.
 
@@ -86,6 +87,11 @@ def read_log_lines(
     source as they are, e.g. ``cleanSource``/``sourceArchiveDir`` to move
     processed files out of a landing folder that would otherwise grow without
     bound, or ``maxFileAge``.
+
+    A byte-order mark at the start of a file is lost, as Spark's line reader skips
+    it.  ``whole_files`` keeps it: each file is then read as one text and cut into
+    lines afterwards, so it must fit in a task's memory, and ill-formed UTF-8 comes
+    out as U+FFFD.  Use it for rotated logs of up to some hundred megabytes.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(LINE).option("lineSep", "\n")
@@ -93,10 +99,14 @@ def read_log_lines(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    df = reader.text(path)
-    if with_file:
-        df = df.select("line", F.col("_metadata.file_path").alias("file_path"))
-    return df
+    df = reader.text(path, wholetext=whole_files)
+    line = F.col("line")
+    if whole_files:
+        parts = F.split("line", "\n", -1)
+        # What follows the last line feed is a line only if it is not empty.
+        ended = F.endswith("line", F.lit("\n")) | (F.col("line") == "")
+        line = F.explode(F.when(ended, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)).alias("line")
+    return df.select(line, F.col("_metadata.file_path").alias("file_path")) if with_file else df.select(line)
 
 
 def read_event_stream(

@@ -1,5 +1,7 @@
 """Micro-batch triggers and running a query until its input is drained."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -17,14 +19,14 @@ def with_trigger(writer: DataStreamWriter, interval: float | None) -> DataStream
 def drain(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Block until every query has processed all available input, then stop them.
 
-    All queries keep running while any one is awaited, so their trigger
-    intervals overlap instead of adding up.
+    A query knows that nothing is left only at its next trigger, so all are
+    awaited at once: the wait is that of the longest interval, not of their sum.
     """
     if isinstance(queries, StreamingQuery):
         queries = [queries]
     try:
-        for q in queries:
-            q.processAllAvailable()
+        with ThreadPoolExecutor(max(len(queries), 1)) as pool:
+            list(pool.map(lambda q: q.processAllAvailable(), queries))
     finally:
         for q in queries:
             q.stop()

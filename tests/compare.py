@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["log_lines", "landed_files", "agent_events", "event_log", "job_settings", "events"]
+TABLES = ["log_lines", "landed_files", "agent_events", "event_log", "job_settings", "shipped_files", "ingest_commits", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

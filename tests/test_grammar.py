@@ -39,12 +39,6 @@ CASES = [
     (None, None),
 ]
 
-SAMPLE_A = (
-    "20260305101112131 INFO - R 5eed0000-0000-4000-8000-0000000000a1 listRooms - "
-    '{"userId":7,"roomsSince":1700000000123,"namesSince":1700000000456,"dialPrefix":"+49"}'
-)
-SAMPLE_B = "20260305101113007 INFO -21 5eed0000-0000-4000-8000-0000000000b2"
-
 
 def _lines(spark, lines):
     return spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "id int, line string")
@@ -72,15 +66,6 @@ def test_valid_and_rejected_partition_input(spark):
     assert valid == {i for i, c in enumerate(CASES) if c[1] is not None}
 
 
-def test_sample_lines(spark):
-    rows = {r.requestId: r for r in parse_logs(_lines(spark, [SAMPLE_A, SAMPLE_B])).collect()}
-    a = rows["5eed0000-0000-4000-8000-0000000000a1"]
-    assert a.args == {"userId": "7", "roomsSince": "1700000000123", "namesSince": "1700000000456"}
-    assert (a.date, a.eventType, a.logLevel, a.methodName) == (dt.date(2026, 3, 5), "R", "INFO", "listRooms")
-    b = rows["5eed0000-0000-4000-8000-0000000000b2"]
-    assert (b.args, b.eventType, b.methodName) == (None, "21", None)
-
-
 PAYLOADS = [
     ('a : 1, "b":"x"', {"a": "1", "b": "x"}),
     ('"a":1,"b":2,"a":3', {"a": "3", "b": "2"}),

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from logweave.plans import eventlog, events, lines, settings, users
+from logweave.plans import eventlog, events, lines, maintenance, settings, users
 from tests.compare import duck, rows, sql_rows
 
 JOBS = [
@@ -40,6 +40,11 @@ JOBS = [
     (lines.resent_files, lines.RESENT_FILES_SQL),
     (lines.hourly_error_share, lines.HOURLY_ERROR_SHARE_SQL),
     (lines.host_health_report, lines.HOST_HEALTH_REPORT_SQL),
+    (lines.error_stack_traces, lines.ERROR_STACK_TRACES_SQL),
+    (lines.landing_completeness, lines.LANDING_COMPLETENESS_SQL),
+    (eventlog.user_retention_by_cohort, eventlog.USER_RETENTION_BY_COHORT_SQL),
+    (maintenance.pseudonymise_event_log, maintenance.PSEUDONYMISE_EVENT_LOG_SQL),
+    (maintenance.recover_rejected_lines, maintenance.RECOVER_REJECTED_LINES_SQL),
     (users.method_transitions, users.METHOD_TRANSITIONS_SQL),
     (users.user_sessions, users.USER_SESSIONS_SQL),
     (events.redelivered_events, events.REDELIVERED_EVENTS_SQL),

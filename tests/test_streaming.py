@@ -236,3 +236,21 @@ def test_no_checkpoint_mode_through_the_main_entry(spark, scratch):
     assert rows(read_event_log(spark, table)) == rows(parse_logs(expected))
     got = sorted(r.line for r in read_log_lines(spark, quarantine, streaming=False).collect())
     assert got == sorted(r.line for r in rejected_lines(expected).collect())
+
+
+def test_a_byte_order_mark_stays_in_its_line(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    valid = f"20260310101112345 INFO - R {U}"
+    # Made-up files: with a mark, without a last line feed, with empty lines, and empty ones.
+    contents = {"a": f"﻿{valid}\n\n{valid}\r\n", "b": "﻿x", "c": "\n\n", "d": "", "e": "﻿", "f": f"{valid}\n"}
+    for name, content in contents.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+    expected = sorted(["﻿" + valid, "", valid + "\r", "﻿x", "", "", "﻿", valid])
+    assert sorted(r.line for r in read_log_lines(spark, landing, streaming=False, whole_files=True).collect()) == expected
+    stream = read_log_lines(spark, landing, whole_files=True, with_file=True, max_files_per_trigger=2)
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(out).awaitTermination()
+    got = spark.read.parquet(out).collect()
+    assert sorted(r.line for r in got) == expected and {r.file_path[-1] for r in got} == {"a", "b", "c", "e", "f"}
+    assert parse_logs(read_log_lines(spark, landing, streaming=False, whole_files=True)).count() == 1
