@@ -270,17 +270,15 @@ def new_records_only(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Both sides are made distinct before the anti join.  ``dropDuplicates`` is
     combined map-side, so a record the table holds many times (a replayed
     batch) reaches the join as one row instead of loading one join task.  Only
-    stored records of the dates that occur in ``incoming`` are read; there is
-    one value for each calendar day at most.
+    stored records of the dates that occur in ``incoming`` are compared.
     """
     def keyed(df):
         return df.select(*EVENT_LOG_COLUMNS).withColumn("_args_key", args_sort_key(F.col("args")))
 
     cols = ["_args_key"] + [c for c in EVENT_LOG_COLUMNS if c != "args"]
     inc = keyed(incoming).dropDuplicates(cols)
-    days = [row[0] for row in incoming.select("date").distinct().collect()]
-    same_day = F.col("date").isin([d for d in days if d is not None])
-    stored = stored.where(same_day | F.col("date").isNull() if None in days else same_day)
+    days = incoming.select(F.col("date").alias("_day")).distinct()
+    stored = stored.join(days, F.col("date").eqNullSafe(F.col("_day")), "left_semi")
     old = keyed(stored).dropDuplicates(cols).select(*[F.col(c).alias(f"_old_{c}") for c in cols])
     cond = [inc[c].eqNullSafe(old[f"_old_{c}"]) for c in cols]
     return inc.join(old, cond, "left_anti").select(*EVENT_LOG_COLUMNS)

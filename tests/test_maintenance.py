@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from logweave.operators.eventlog import dedupe_records, new_records_only, preview
+from logweave.operators.parse import parse_logs
 from logweave.plans import maintenance as M
 from logweave.schema import EVENT_LOG
 from logweave.sources import fs
@@ -107,3 +108,13 @@ def test_preview_orders(spark):
     assert [r.requestId for r in fixed] == [None] * 6 + ["r1", "r1"]
     plan = preview(df, 5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_merge_takes_stamps_of_any_year(spark, scratch):
+    stamps = ["00000010101112345", "99991231250000000", "20260310101112345"]
+    lines = [(f"{s} INFO - R 0a1b2c3d-0000-4000-8000-00000000abcd",) for s in stamps]
+    records = parse_logs(spark.createDataFrame(lines, "line string"))
+    table = os.path.join(scratch, "any-year")
+    write_event_log(records.limit(0), table)
+    assert M.merge_new_records(spark, table, records).count() == 3
+    assert M.merge_new_records(spark, table, records).count() == 3

@@ -11,6 +11,7 @@ from logweave.sources import fs
 from logweave.sources.tables import read_event_log, read_event_stream, read_log_lines
 from logweave.streaming import aggregates as A
 from logweave.streaming import batches as B
+from logweave.streaming.dedupe import read_deduped, start_dedupe
 from logweave.streaming.drain import drain_stream
 from logweave.streaming.ingest import CheckpointMismatch, ingest_stream, ingest_without_checkpoint
 from tests.compare import rows
@@ -208,14 +209,18 @@ def test_event_dedupe_state_survives_restart(spark, scratch):
     second = [(1, t + dt.timedelta(hours=1), {"host": "h"}, bytearray(b"x")), (3, t, None, bytearray(b"y"))]
 
     def run():
-        A.start_update_log(A.dedupe_events(read_event_stream(spark, landing)), out, ck, interval=None).awaitTermination()
+        for q in start_dedupe(read_event_stream(spark, landing), out, ck, interval=None):
+            q.awaitTermination()
 
     _land_events(spark, landing, first, "first")
     run()
     _land_events(spark, landing, second, "second")
     run()
-    got = sorted((r.event_seq, r.received_at, bytes(r.body), r.deliveries) for r in A.read_latest(spark, out, ["event_seq"], A.DEDUPED_EVENTS).collect())
+    got = sorted((r.event_seq, r.received_at, bytes(r.body), r.deliveries) for r in read_deduped(spark, out).collect())
     assert got == [(1, t, b"x", 3), (2, t, b"", 1), (3, t, b"y", 1)]
+    for query in ("bodies", "deliveries"):  # the state holds no body
+        state = spark.read.format("statestore").load(f"{ck}/{query}")
+        assert state.count() == 3 and "binary" not in state.select("key", "value").schema.simpleString()
 
 
 def test_drain_counts_what_passed(spark, scratch):
