@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.memory import releases_memory
 from logweave.llm.sampling import bounded_sample
 from logweave.llm.text import mix
 
@@ -128,6 +129,7 @@ def learn_languages(
     are gathered here.  Rows with a NULL text, language or id are left out.
     """
 
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -166,6 +168,7 @@ def identify_language(
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
+    @releases_memory
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for batch in texts:

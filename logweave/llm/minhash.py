@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.links import roots
+from logweave.llm.memory import releases_memory
 from logweave.llm.text import mix, shingle_hashes, word_hashes
 from logweave.operators.graph import component_labels
 
@@ -125,6 +126,7 @@ def near_duplicates(
     left out; rows that share an id share a result.  Other columns are ignored.
     """
 
+    @releases_memory
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -143,6 +145,7 @@ def near_duplicates(
                 ["id", "k1", "k2", "band"],
             )
 
+    @releases_memory
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_weighted(t.as_py(), words, False)[0].astype(np.uint32).view(np.int32) for t in batch.column(1)]

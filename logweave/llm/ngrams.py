@@ -21,6 +21,24 @@ def _key(parts: list[Column]) -> Column:
     return F.xxhash64(*[F.lower(p) for p in parts])
 
 
+def count_grams(docs: DataFrame, grams: DataFrame, size: int, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``gram`` and ``places``, how often it occurs in the ``text`` of ``docs``; grams that never do are left out.
+
+    ``grams`` has distinct ``gram`` arrays of ``size`` lower-case words.  Runs of
+    words are counted before they meet the grams, first inside every task, so a
+    frequent gram costs no more than a rare one.  They are compared by a 64-bit hash.
+    """
+    w = words(F.lower("text"))
+    found = docs.select(F.transform(w, lambda word: F.xxhash64(word)).alias("w"))
+    last = F.greatest(F.size("w") - size + 1, F.lit(0))
+    runs = found.select(F.explode(F.arrays_zip(*[F.slice("w", i + 1, last).alias(f"w{i}") for i in range(size)])).alias("run"))
+    counted = runs.groupBy(F.xxhash64(*[F.col(f"run.w{i}") for i in range(size)]).alias("key")).agg(F.count(F.lit(1)).alias("places"))
+    wanted = grams.select("gram", F.xxhash64(*[F.xxhash64(F.col("gram")[i]) for i in range(size)]).alias("key"))
+    if grams.count() <= broadcast_rows:
+        wanted = F.broadcast(wanted)
+    return counted.join(wanted, "key").select("gram", "places")
+
+
 def find_grams(docs: DataFrame, grams: DataFrame, size: int, broadcast_rows: int = 1_000_000) -> DataFrame:
     """``id``, ``pos`` (word position from 0) and ``gram`` of each place where a gram occurs.
 

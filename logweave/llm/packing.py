@@ -5,7 +5,7 @@ import json
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from logweave.llm.memory import release_memory, releases_memory
+
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Documents expected in one packing group.
@@ -28,6 +30,26 @@ def _encoding(ranks: bytes, added: dict[str, int]):
     )
 
 
+def _encoder(ranks: bytes, added: dict[str, int], tokenizer: str | None) -> Callable[[str], np.ndarray]:
+    """Token ids of a text by the fast library, or by the tokenizer file if that library gives up."""
+    fast, exact = _encoding(ranks, added), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal exact
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its splitting pattern runs out of stack on long runs of blanks
+            if tokenizer is None:
+                raise
+            if exact is None:
+                from tokenizers import Tokenizer
+
+                exact = Tokenizer.from_str(tokenizer)
+            return np.array(exact.encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
 def tokenize(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -46,25 +68,28 @@ def tokenize(
     ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.  The
     tokenizer file beside it, of the same name but ending in ``.json``, lists
     added tokens; each is one id wherever a text holds it.  Without that file
-    there are none.
+    there are none, and a text with a very long run of blanks raises an error.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    added = {}
+    added, whole = {}, None
     tokenizer = os.path.splitext(path)[0] + ".json"
     if os.path.exists(tokenizer):
         with open(tokenizer, encoding="utf-8") as file:
-            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+            whole = file.read()
+        added = {token["content"]: token["id"] for token in json.loads(whole)["added_tokens"]}
+    reference = docs.sparkSession.sparkContext.broadcast(whole)
 
+    @releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value, added)
+        encode = _encoder(ranks.value, added, reference.value)
         for batch in batches:
             for at in range(0, len(batch), 256):  # ids take more room than text
                 part = batch.slice(at, 256)
                 row, piece, start, ids = [], [], [], []
                 for i, text in enumerate(part.column(1)):
-                    found = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id)
+                    found = np.append(encode(text.as_py() or ""), end_id)
                     first = (len(found) - 1) % length + 1
                     cuts = [0, *range(first, len(found), length)]
                     row += [i] * len(cuts)
@@ -238,6 +263,7 @@ def pack(pieces: DataFrame, documents: int, length_col: str = "length", capacity
     def place(key: tuple, table: pa.Table) -> pa.Table:
         where, offset = pack_lengths(table[length_col].to_numpy(), capacity)
         ids = pa.array(where * groups + key[0].as_py())
+        release_memory()
         return table.drop(["_group"]).append_column("sequence_id", ids).append_column("offset", pa.array(offset))
 
     keys = [c for c, kind in pieces.dtypes if kind in ("bigint", "int", "string")]

@@ -10,7 +10,7 @@ or lower patterns.  Everything runs as DataFrame functions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.ngrams import WORD, find_grams, lower_ascii
+from logweave.llm.ngrams import WORD, count_grams
 from logweave.session import use_checkpoint_root
 
 #: Kinds in the order in which spans with one start are listed.
@@ -81,11 +81,12 @@ def _located(texts: DataFrame) -> DataFrame:
         for kind, (pattern, mark) in _FORMATS.items()
     ]
     parts.append(F.when(has_digit | F.contains(text, F.lit("@")), _matches(text, "?", _CANDIDATE)).otherwise(none))
-    found = texts.select("id", F.inline(F.concat(*parts)))
+    # Positions add up over the matches of one text, so copies of a row must not add to them.
+    found = texts.select("id", F.inline(F.concat(*parts))).distinct()
     so_far = Window.partitionBy("id", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     length = F.length("value")
     end = F.sum(F.col("skipped") + length).over(so_far)
-    near = F.regexp_extract_all(lower_ascii(F.col("before")), F.lit(WORD), F.lit(0))
+    near = F.regexp_extract_all(F.lower("before"), F.lit(WORD), F.lit(0))
     return found.select(
         "id",
         "kind",
@@ -112,13 +113,15 @@ def personal_data(
     occurrences that an identifier follows, each weighed by its own score, and a
     candidate scores as its best pattern does.  After ``rounds`` rounds, candidates of at least ``confidence``
     that overlap no format match are reported with the pattern's usual kind.
+    The two words are looked for in the 80 characters before a match, back to
+    the last match of its kind.
 
     NULL and empty texts hold nothing.  Rows that repeat are searched once;
     rows that share an id should have one text.  Other columns are ignored.
     """
     use_checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    located = _located(texts).where((F.col("kind") == "?") | _valid()).distinct().checkpoint()
+    located = _located(texts).where((F.col("kind") == "?") | _valid()).checkpoint()
     seeds = located.where("kind != '?'")
 
     # A candidate that touches a format match is that match.
@@ -140,9 +143,8 @@ def personal_data(
     )
     follows = unknown.groupBy("context", "value").agg(F.count("*").alias("n"))
     patterns = patterns.join(follows.select("context").distinct(), "context", "left_semi").checkpoint()
-    places = find_grams(texts, patterns.select(F.col("context").alias("gram")), 2)
-    seen = places.groupBy(F.col("gram").alias("context")).agg(F.count("*").alias("places"))
-    patterns = patterns.join(seen, "context")
+    seen = count_grams(texts, patterns.select(F.col("context").alias("gram")), 2)
+    patterns = patterns.join(seen.withColumnRenamed("gram", "context"), "context")
     edges = follows.join(patterns, "context").checkpoint()
 
     score = F.col("known") / F.col("places")

@@ -99,6 +99,12 @@ def test_personal_data(spark):
     assert clean[0] == "mail [email] or [ip], card [card]!" and clean[2] == texts[2] and clean[3] is None
 
 
+def test_repeated_rows_are_searched_once(spark):
+    text = "a.b@c.de and x.y@z.org"  # made up
+    found = personal_data(spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(1, 0, 8), (1, 13, 22), (2, 0, 8), (2, 13, 22)]
+
+
 def test_rare_pattern_in_a_large_table(spark):
     # Made-up addresses and codes.
     rare = [(i, f"my secret code {i}{i}@x{i}.org now") for i in range(1, 7)] + [(7, "my secret code QX-7741 now")]
@@ -109,23 +115,27 @@ def test_rare_pattern_in_a_large_table(spark):
 
 def test_packing(docs):
     pieces = tokenize(docs)
-    ids = {}
+    ids, sums = {}, {}
     for r in pieces.orderBy("doc_id", "piece").collect():
         assert r.start == len(ids.setdefault(r.doc_id, [])) and len(r.ids) == (1024 if r.piece else len(r.ids))
         ids[r.doc_id] += r.ids
-        assert zlib.crc32(np.array(r.ids, "<u4").tobytes()) >= 0
+        sums[r.doc_id, r.piece] = zlib.crc32(np.array(r.ids, "<u4").tobytes())
     assert len(ids) == docs.count() and ids[110] == ids[111] == [2]
     placed = pack(checksum(pieces), documents=docs.count()).toPandas()
+    assert {(r.doc_id, r.piece): r.ids_crc32 for r in placed.itertuples()} == sums
     for _, group in placed.groupby("sequence_id"):
         group = group.sort_values("offset")
         assert (group.offset == group.length.cumsum() - group.length).all() and group.length.sum() <= 1024
 
 
-def test_added_tokens_are_one_id(spark):
+def test_ids_equal_the_tokenizer_file(spark):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n\n b <|endoftext", "none"]
-    pieces = tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
-    assert {r.doc_id: r.ids[:-1] for r in pieces} == {i: reference.encode(text).ids for i, text in enumerate(texts)}
+    texts = ["a" + " " * 300_000 + "b", "one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n\n b <|endoftext", "none"]
+    pieces = tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    ids = {}
+    for r in pieces.orderBy("doc_id", "piece").collect():
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    assert ids == {i: [*reference.encode(text).ids, 2] for i, text in enumerate(texts)}
 
 
 def test_local_search_empties_bins():
