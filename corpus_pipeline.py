@@ -59,8 +59,15 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every piece with its place in sequences of 1024 tokens."""
-    pieces = tokenize(docs).withColumn("length", F.size("ids").cast("bigint"))
-    return pack(pieces, documents=docs.count())
+    path = scratch_path(spark, "pieces")
+    row = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("key")
+    tokenize(docs.select(row, "text"), "key").write.parquet(path)
+    pieces = spark.read.parquet(path).select("key.*", "piece", "start", "ids")
+    # Only lengths are packed; the ids stay where they are until each piece has its place.
+    lengths = pieces.select("row", "piece", F.size("ids").cast("bigint").alias("length"))
+    return pieces.join(pack(lengths, documents=docs.count()), ["row", "piece"]).select(
+        "doc_id", "piece", "start", "ids", "length", "sequence_id", "offset"
+    )
 
 
 STAGES = [
