@@ -172,12 +172,17 @@ def span_list(found: DataFrame, id_col: str, by_format_only: bool) -> Column:
     return F.array_join(F.transform(F.array_sort(F.collect_list(chosen)), lambda x: x["text"]), ",")
 
 
-def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def redact(
+    docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text", broadcast_spans: int = 500_000
+) -> DataFrame:
     """Replace every span of ``found`` in the text by its kind in brackets; overlapping spans become one.
 
     All columns and rows of ``docs`` stay, with the text column changed only
-    where something was found.
+    where something was found.  Up to ``broadcast_spans`` spans go to every task,
+    so that no text is shuffled; more are joined by a shuffle.
     """
+    use_checkpoint_root(docs.sparkSession)
+    found = found.checkpoint()
     earlier = Window.partitionBy(id_col).orderBy("start", "end", "kind")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     runs = found.withColumn("_new", F.coalesce(reached <= F.col("start"), F.lit(True)).cast("int"))
@@ -188,6 +193,8 @@ def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col:
     before = Window.partitionBy(id_col).orderBy("start")
     cuts = merged.withColumn("_from", F.lag("end", 1, 0).over(before))
     cuts = cuts.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("start", "end", "_from", "kind"))).alias("_cuts"))
+    if found.count() <= broadcast_spans:
+        cuts = F.broadcast(cuts)
     text = F.col(text_col)
     pieces = F.transform(
         "_cuts", lambda c: F.concat(F.substring(text, c["_from"] + 1, c["start"] - c["_from"]), F.lit("["), c["kind"], F.lit("]"))
