@@ -20,13 +20,31 @@ from logweave.session import scratch_path, use_checkpoint_root
 from logweave.sources.tables import read_table
 
 
+_BROADCAST_ROWS = 1_000_000
+
+
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add a number of its own to each row as ``_row``; it is stored, so it stays the same each time the rows are read."""
+    """Add a value of its own to each row as ``_row``.
+
+    That is ``doc_id`` if every row has one of its own.  Otherwise the rows are
+    numbered, and stored so that the numbers stay the same each time they are read.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("_row", F.col("doc_id"))
     path = scratch_path(spark, "numbered")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows whose ``_row`` is not in ``dropped``; texts are shuffled only if that is too large to go to every task."""
+    dropped = dropped.checkpoint()
+    if dropped.count() <= _BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
+    return rows.join(dropped, "_row", "left_anti")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set the language by the text and drop documents that have none: NULL texts and those without a letter."""
     found = identify_language(docs, learn_languages(docs), lang_out="_lang", score_out="_score")
@@ -41,14 +59,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
     order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row")
     groups = members.groupBy("cluster_id").agg(F.count("*").alias("n"), F.min(order)["_row"].alias("first")).where("n > 1")
     dropped = members.join(groups, "cluster_id").where("_row != first").select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return _without(rows, dropped).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    use_checkpoint_root(spark)
     rows = _numbered(spark, docs)
     hits = benchmark_hits(rows, read_table(spark, tables_dir, "benchmark"), "_row").select("_row").distinct()
-    return rows.join(hits, "_row", "left_anti").select(*docs.columns)
+    return _without(rows, hits).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
