@@ -401,3 +401,39 @@ def landing_completeness(shipped: DataFrame, files: DataFrame, lines: DataFrame)
         F.when(F.col("_landed"), n).alias("landed_lines"),
         status.alias("status"),
     )
+
+
+def landing_lag_quantiles(lines: DataFrame, files: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile landing lag of valid lines per host and landing day.
+
+    Each is a lag that occurs in the group, off by at most ``1/accuracy`` of its
+    lines in rank.  Tasks keep a sketch of bounded size for each group.
+    """
+    lags = F.percentile_approx("lag_s", [0.5, 0.9, 0.99], accuracy)
+    return (
+        _valid_with_landing(lines, files)
+        .groupBy("host", F.to_date("landed_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("lines"), lags.alias("_lags"))
+        .select("host", "day", "lines", *[F.col("_lags")[i].alias(f"p{p}_lag_s") for i, p in enumerate((50, 90, 99))])
+    )
+
+
+def ingest_latency(files: DataFrame, commits: DataFrame) -> DataFrame:
+    """How long landed files waited until their records were stored, per host and landing hour.
+
+    ``commits`` has ``file_id`` and ``committed_at``, NULL for a batch that
+    crashed; a file is stored at its first commit.  Files that are still waiting
+    count among ``files`` but not among ``stored``.
+    """
+    first = commits.groupBy("file_id").agg(F.min("committed_at").alias("_stored_at"))
+    latency = lag_seconds(F.col("_stored_at"), F.col("landed_at"))
+    return (
+        files.join(first, "file_id", "left")
+        .groupBy("host", F.window("landed_at", "1 hour")["start"].alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count("_stored_at").alias("stored"),
+            F.avg(latency).alias("avg_latency_s"),
+            F.max(latency).alias("max_latency_s"),
+        )
+    )

@@ -135,6 +135,16 @@ def landing_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.landing_completeness(read_table(spark, tables_dir, "shipped_files"), _files(spark, tables_dir), _lines(spark, tables_dir))
 
 
+def landing_lag_quantiles_by_host_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tail of the landing lag per host and landing day, which mean and maximum hide."""
+    return L.landing_lag_quantiles(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
+def ingest_stream_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from landing to storage per host and hour, to size the batch interval."""
+    return L.ingest_latency(_files(spark, tables_dir), read_table(spark, tables_dir, "ingest_commits"))
+
+
 # --- DuckDB SQL computing the same results ----------------------------------
 # The grammar in RE2 syntax: RE2's \s lacks \v and its '.' only excludes \n,
 # so whitespace and the payload's characters are spelled out.
@@ -312,3 +322,11 @@ SELECT coalesce(s.file_id, l.file_id) AS file_id, coalesce(s.host, l.host) AS ho
             WHEN l.n > s.line_count OR l.size > s.byte_count THEN 'longer' ELSE 'complete' END AS status
 FROM shipped_files s FULL JOIN landed l ON s.file_id = l.file_id
 """
+
+INGEST_STREAM_LATENCY_SQL = """
+WITH first AS (SELECT file_id, min(committed_at) AS stored_at FROM ingest_commits GROUP BY file_id),
+waited AS (SELECT l.*, stored_at, (epoch_us(stored_at) - epoch_us(landed_at)) / 1e6 AS latency FROM landed_files l LEFT JOIN first USING (file_id))
+SELECT host, date_trunc('hour', landed_at) AS hour, count(*) AS files, count(stored_at) AS stored,
+       avg(latency) AS avg_latency_s, max(latency) AS max_latency_s
+FROM waited GROUP BY ALL
+"""

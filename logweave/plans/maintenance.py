@@ -10,10 +10,11 @@ from pyspark.sql import types as T
 
 from logweave.functions.args import args_sort_key
 from logweave.operators import eventlog as E
-from logweave.plans.lines import ARGS_MAP_SQL_EXPR, LINE_RE2, REJECTED_LOG_LINES_SQL, parsed_lines_cte
+from logweave.plans.lines import ARGS_MAP_SQL_EXPR, LINE_RE2, PARSED_LINES_CTE, REJECTED_LOG_LINES_SQL, parsed_lines_cte
 from logweave.sources.sinks import append_event_log, write_event_log
 from logweave.operators.parse import is_recoverable, parse_logs, recover_lines, rejected_lines
 from logweave.sources.tables import read_event_log, read_table, spread
+from logweave.schema import EVENT_LOG_COLUMNS
 from logweave.session import scratch_path
 
 
@@ -137,6 +138,33 @@ def merge_parsed_into_event_log(spark: SparkSession, tables_dir: str, table_path
     return merge_new_records(spark, table_path, records)
 
 
+def repair_replayed_days(spark: SparkSession, table_path: str, lines: DataFrame, files: DataFrame, commits: DataFrame) -> DataFrame:
+    """Rewrite the days of an event log that hold lines of files stored more than once.
+
+    The table at ``table_path`` is laid out by date.  ``commits`` has a row for
+    each time a batch took a file, with a NULL ``committed_at`` if it crashed.  An
+    affected day is replaced as a whole by one record for each of its valid lines
+    in all files stored so far; the data files of other days are not touched.
+    Repairing again changes nothing.  Returns the repaired table.
+    """
+    stored = commits.where("committed_at is not null").groupBy("file_id").agg(F.count(F.lit(1)).alias("_times"))
+    stored = stored.join(files.select("file_id"), "file_id", "left_semi")
+    staged = scratch_path(spark, "replayed")
+    parse_logs(lines, keep=["file_id"]).join(stored, "file_id").write.parquet(staged)
+    records = spark.read.parquet(staged)
+    days = records.where("_times > 1").select("date").distinct()
+    repaired = records.join(days, "date", "left_semi").select(*EVENT_LOG_COLUMNS)
+    repaired.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
+    return read_event_log(spark, table_path)
+
+
+def repair_event_log_after_replay(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+    """Repair the event log at ``table_path`` after a restart made the job store files twice."""
+    lines = read_table(spark, tables_dir, "log_lines", parallel=True)
+    files, commits = (read_table(spark, tables_dir, name) for name in ("landed_files", "ingest_commits"))
+    return repair_replayed_days(spark, table_path, lines, files, commits)
+
+
 # --- DuckDB SQL computing the same results ----------------------------------
 PSEUDONYMISE_EVENT_LOG_SQL = f"""
 SELECT map_from_entries(list_transform(map_entries(args), lambda e: {{'key': e.key, 'value':
@@ -154,3 +182,15 @@ SELECT file_id, line_no, {ARGS_MAP_SQL_EXPR} AS args, CAST(ts AS DATE) AS date,
        methodName, lower(requestId) AS requestId
 FROM parsed
 """
+
+REPAIR_EVENT_LOG_AFTER_REPLAY_SQL = PARSED_LINES_CTE + f""", stored AS (
+  SELECT file_id, count(*) AS times FROM ingest_commits JOIN landed_files USING (file_id) WHERE committed_at IS NOT NULL GROUP BY file_id
+), records AS (
+  SELECT {ARGS_MAP_SQL_EXPR} AS args, CAST(ts AS DATE) AS date, eventType, logLevel, methodName, requestId, times
+  FROM parsed JOIN stored USING (file_id)
+), days AS (SELECT DISTINCT date FROM records WHERE times > 1)
+SELECT args, date, eventType, logLevel, methodName, requestId FROM records WHERE date IN (SELECT date FROM days)
+UNION ALL
+SELECT args, date, eventType, logLevel, methodName, requestId FROM event_log
+WHERE date IS NULL OR date NOT IN (SELECT date FROM days)
+"""

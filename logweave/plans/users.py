@@ -62,6 +62,13 @@ _USER_CALLS_CTE = PARSED_LINES_CTE + f""", calls AS (
 )
 """
 
+USER_LAST_SEEN_SQL = _USER_CALLS_CTE + """, seen AS (SELECT *, element_at(args, 'deviceId')[1] AS device FROM uc WHERE user_id IS NOT NULL)
+SELECT user_id, max(ts) AS last_seen, first(methodName ORDER BY ts DESC, methodName DESC) AS last_method,
+       first(device ORDER BY ts DESC, device DESC) FILTER (WHERE device IS NOT NULL) AS device_id,
+       max(ts) FILTER (WHERE device IS NOT NULL) AS device_seen
+FROM seen GROUP BY user_id
+"""
+
 METHOD_TRANSITIONS_SQL = _USER_CALLS_CTE + """
 SELECT from_method, to_method, count(*) AS transitions FROM (
   SELECT lag(methodName) OVER (PARTITION BY user_id ORDER BY ts, file_id, line_no) AS from_method,

@@ -1,11 +1,13 @@
 """Estimating reports stay within their stated error against exact answers."""
 
+import bisect
 import math
 import os
 
 from pyspark.sql import functions as F
 
 from logweave.operators.eventlog import user_id
+from logweave.operators.lines import landing_lag_quantiles, late_lines
 from logweave.operators.parse import extract_call
 from logweave.plans import eventlog, lines
 
@@ -57,3 +59,17 @@ def test_heavy_methods_and_sample_size(spark, small_tables):
     sample = eventlog.sample_event_log(spark, small_tables)
     k = sample.count()
     assert abs(k - 0.01 * total) <= 4 * math.sqrt(0.0099 * total)
+
+
+def test_landing_lag_quantiles_stand_at_their_rank(spark, small_tables):
+    lines, files = (spark.read.parquet(f"{small_tables}/{t}.parquet") for t in ("log_lines", "landed_files"))
+    lags = {}
+    for r in late_lines(lines, files, threshold_s=float("-inf")).collect():
+        lags.setdefault((r.host, r.landed_at.date()), []).append(r.lag_s)
+    got = landing_lag_quantiles(lines, files).collect()
+    assert {(r.host, r.day): r.lines for r in got} == {group: len(all_) for group, all_ in lags.items()}
+    for r in got:
+        group = sorted(lags[r.host, r.day])
+        for share, lag in ((0.5, r.p50_lag_s), (0.9, r.p90_lag_s), (0.99, r.p99_lag_s)):
+            low, high = bisect.bisect_left(group, lag) + 1, bisect.bisect_right(group, lag)
+            assert low <= high and low - 1 <= share * len(group) + 1e-9 and share * len(group) <= high + 1

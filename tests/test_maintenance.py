@@ -118,3 +118,21 @@ def test_merge_takes_stamps_of_any_year(spark, scratch):
     write_event_log(records.limit(0), table)
     assert M.merge_new_records(spark, table, records).count() == 3
     assert M.merge_new_records(spark, table, records).count() == 3
+
+
+def test_repair_replaces_only_days_of_replayed_files(spark, scratch, small_tables):
+    log, table = read_event_log(spark, f"{small_tables}/event_log.parquet"), os.path.join(scratch, "by-day")
+    M.compact_by_date(log, table)
+    tables = {t: spark.read.parquet(f"{small_tables}/{t}.parquet") for t in ("log_lines", "landed_files", "ingest_commits")}
+    # Of all files, one was stored twice.
+    one = tables["ingest_commits"].where("committed_at is not null").orderBy("file_id").limit(1)
+    commits = tables["ingest_commits"].dropDuplicates(["file_id"]).withColumn("committed_at", F.lit(1)).union(one.withColumn("committed_at", F.lit(1)))
+    before = set(fs.list_data_files(spark, table))
+    repaired = M.repair_replayed_days(spark, table, tables["log_lines"], tables["landed_files"], commits)
+    days = {r.date for r in parse_logs(tables["log_lines"].join(one, "file_id", "left_semi")).select("date").distinct().collect()}
+    kept = {f for f in before if not any(f"date={d}/" in f for d in days)}
+    assert kept and kept <= set(fs.list_data_files(spark, table)) and not (before - kept) & set(fs.list_data_files(spark, table))
+    other = lambda df: df.where(~F.coalesce(F.col("date").isin(days), F.lit(False)))
+    once = rows(repaired)
+    assert rows(other(repaired)) == rows(other(log))
+    assert rows(M.repair_replayed_days(spark, table, tables["log_lines"], tables["landed_files"], commits)) == once

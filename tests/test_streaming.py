@@ -259,3 +259,24 @@ def test_a_byte_order_mark_stays_in_its_line(spark, scratch):
     got = spark.read.parquet(out).collect()
     assert sorted(r.line for r in got) == expected and {r.file_path[-1] for r in got} == {"a", "b", "c", "e", "f"}
     assert parse_logs(read_log_lines(spark, landing, streaming=False, whole_files=True)).count() == 1
+
+
+def test_last_seen_does_not_depend_on_arrival(spark, scratch):
+    # Made-up calls: a late one, two at one time, and one without a device.
+    call = lambda at, method, args: f"202603101011{at:05} INFO - R {U} {method} - {{{args}}}"
+    files = [
+        [call(5000, "b", "userId:1,deviceId:x"), call(5000, "a", "userId:1,deviceId:y")],
+        [call(9000, "c", "userId:1"), call(1000, "z", "userId:1,deviceId:w"), call(1000, "z", "deviceId:w")],
+        [call(2000, "d", "userId:2")],
+    ]
+    day = dt.datetime(2026, 3, 10, 10, 11)
+    at = lambda seconds: day + dt.timedelta(seconds=seconds)
+    for order in ([0, 1, 2], [2, 1, 0]):
+        landing, log, ck = (os.path.join(scratch, f"{order[0]}-{x}") for x in ("in", "log", "ck"))
+        os.makedirs(landing)
+        for i in order:  # a restart after every file
+            with open(f"{landing}/{i}.log", "w") as f:
+                f.write("\n".join(files[i]) + "\n")
+            A.start_update_log(A.user_last_seen(read_log_lines(spark, landing)), log, ck, interval=None).awaitTermination()
+        got = rows(A.read_latest(spark, log, ["user_id"], A.USER_LAST_SEEN))
+        assert got == [("1", at(9), "c", "y", at(5)), ("2", at(2), "d", None, None)]
