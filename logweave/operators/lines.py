@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import grammar as G
-from logweave.functions.stamps import log_timestamp, micros_between, stamp_out_of_range
+from logweave.functions.stamps import epoch_micros, log_timestamp, micros_between, stamp_out_of_range
 from logweave.operators.parse import extract_call, parse_fields
 from logweave.sources.tables import computed_once
 
@@ -437,3 +437,49 @@ def ingest_latency(files: DataFrame, commits: DataFrame) -> DataFrame:
             F.max(latency).alias("max_latency_s"),
         )
     )
+
+
+def merge_by_time(lines: DataFrame, files: DataFrame, span: int = 10_000) -> DataFrame:
+    """All lines of all files in the order of their time, numbered from 1 as ``position``.
+
+    A rejected line stands with the nearest valid line above it in its file, or
+    below it if there is none above; lines of files without a valid line come
+    last.  Equal times are ordered by file and line.
+
+    Files are looked through in ranges of ``span`` line numbers, as in
+    :func:`error_stack_traces`.  Lines are numbered within each minute, or each
+    file where there is no time, after the count of all earlier ones.
+    """
+    parsed = computed_once(lines, [*POS, "line"], [G.rewrite_groups(F.col("line")).alias("_rewritten")])
+    own = F.when(F.col("_rewritten") != F.col("line"), log_timestamp(F.get(G.split_groups(F.col("_rewritten")), G.STAMP)))
+    ranges = computed_once(parsed, [*POS, "line"], [own.alias("_own"), F.floor(F.col("line_no") / span).alias("_range")])
+    within = Window.partitionBy("file_id", "_range").orderBy("line_no")
+    above = F.last("_own", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    edges = ranges.where("_own is not null").groupBy("file_id", "_range").agg(
+        F.min_by("_own", "line_no").alias("_first"), F.max_by("_own", "line_no").alias("_last")
+    )
+    edges = ranges.select("file_id", "_range").distinct().join(edges, ["file_id", "_range"], "left")
+    in_file = Window.partitionBy("file_id").orderBy("_range")
+    edges = edges.select(
+        "file_id",
+        "_range",
+        F.last("_last", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_far_above"),
+        F.first("_first", ignorenulls=True).over(in_file.rowsBetween(0, Window.unboundedFollowing)).alias("_below"),
+    )
+    timed = ranges.withColumn("_above", above).join(edges, ["file_id", "_range"]).join(files.select("file_id", "host"), "file_id", "left")
+    timed = timed.select(F.coalesce("_above", "_far_above", "_below").alias("ts"), "host", *POS, "line")
+    part = [F.coalesce(F.floor(epoch_micros(F.col("ts")) / 60_000_000), F.lit(1 << 62)).alias("_minute"), F.when(F.col("ts").isNull(), F.col("file_id")).alias("_file")]
+    timed = timed.select("*", *part)
+    sizes = timed.groupBy("_minute", "_file").agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each minute and each file without a time.
+    before = F.sum("_n").over(Window.orderBy("_minute", "_file").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select(F.col("_minute").alias("_m"), F.col("_file").alias("_f"), F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_minute", "_file").orderBy("ts", *POS))
+    numbered = timed.withColumn("_place", place).join(sizes, (F.col("_minute") == F.col("_m")) & F.col("_file").eqNullSafe(F.col("_f")))
+    return numbered.select((F.col("_before") + F.col("_place")).alias("position"), "ts", "host", *POS, "line")
+
+
+def write_merged(merged: DataFrame, path: str) -> None:
+    """Write the lines of :func:`merge_by_time` as text files that are in order when read by name."""
+    ordered = merged.repartitionByRange("position").sortWithinPartitions("position")
+    ordered.select("line").write.mode("errorifexists").option("lineSep", "\n").text(path)

@@ -102,3 +102,38 @@ def user_sessions(calls: DataFrame, gap_minutes: int = 30, bucket: int = 60) ->
         )
         .select("user_id", "session_start", "session_end", "calls")
     )
+
+
+def peak_contacts(contacts: DataFrame, minutes: int = 60, bucket: int = 3600) -> DataFrame:
+    """For each user, the most different targets within ``minutes`` from any of their calls, and when that began.
+
+    ``contacts`` has ``user_id``, ``target_id`` and ``ts``.  A window opens at
+    every call.  A call counts in the windows that open after the same target's
+    previous call, and not so early that they end before it; that is, between two
+    moments.  So one running sum of such beginnings and ends over a user's time
+    gives the targets of every window, and no pair of calls is ever formed.  The
+    sum is taken within buckets of ``bucket`` seconds, then over them.
+    """
+    span = int(minutes) * 60_000_000
+    calls = contacts.select("user_id", "target_id", epoch_micros(F.col("ts")).alias("_at"), "ts").distinct()
+    previous = F.lag("_at").over(Window.partitionBy("user_id", "target_id").orderBy("_at"))
+    opens = F.greatest(previous, F.col("_at") - span)
+    changes = calls.withColumn("_opens", opens).select(
+        "user_id",
+        F.inline(F.array(
+            F.struct(F.col("_opens").alias("_at"), F.lit(1).alias("_change"), F.lit(None).cast("timestamp_ntz").alias("ts")),
+            F.struct("_at", F.lit(-1).alias("_change"), "ts"),
+        )),
+    )
+    moments = changes.groupBy("user_id", "_at").agg(F.sum("_change").alias("_change"), F.max("ts").alias("ts"))
+    moments = moments.withColumn("_bucket", F.floor(F.col("_at") / (bucket * 1_000_000)))
+    earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = moments.groupBy("user_id", "_bucket").agg(F.sum("_change").alias("_sum"))
+    sums = sums.select("user_id", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("user_id", "_bucket").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    running = moments.withColumn("_within", F.coalesce(F.sum("_change").over(within), F.lit(0))).where("ts is not null")
+    counted = running.join(sums, ["user_id", "_bucket"]).withColumn("_targets", F.col("_before") + F.col("_within"))
+    best = F.max(F.struct("_targets", (-F.col("_at")).alias("_early"), "ts"))
+    return counted.groupBy("user_id").agg(best.alias("_best")).select(
+        "user_id", F.col("_best._targets").alias("peak_targets"), F.col("_best.ts").alias("peak_start")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import lines as L
 from logweave.operators import parse as P
+from logweave.session import scratch_path
 from logweave.sources.tables import read_table
 
 POS = ["file_id", "line_no"]
@@ -145,6 +146,15 @@ def ingest_stream_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.ingest_latency(_files(spark, tables_dir), read_table(spark, tables_dir, "ingest_commits"))
 
 
+def merge_log_files_by_time(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One chronological log of all hosts, also written as text files in order under ``out``."""
+    staged = scratch_path(spark, "merged")
+    L.merge_by_time(_lines(spark, tables_dir), _files(spark, tables_dir)).write.parquet(staged)
+    merged = spark.read.parquet(staged)
+    L.write_merged(merged, out or scratch_path(spark, "merged-log"))
+    return merged
+
+
 # --- DuckDB SQL computing the same results ----------------------------------
 # The grammar in RE2 syntax: RE2's \s lacks \v and its '.' only excludes \n,
 # so whitespace and the payload's characters are spelled out.
@@ -330,3 +340,14 @@ SELECT host, date_trunc('hour', landed_at) AS hour, count(*) AS files, count(sto
        avg(latency) AS avg_latency_s, max(latency) AS max_latency_s
 FROM waited GROUP BY ALL
 """
+
+MERGE_LOG_FILES_BY_TIME_SQL = PARSED_LINES_CTE + """, own AS (
+  SELECT l.*, p.ts AS own FROM log_lines l LEFT JOIN parsed p ON l.file_id = p.file_id AND l.line_no = p.line_no
+), timed AS (
+  SELECT *, coalesce(last_value(own IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY line_no ROWS UNBOUNDED PRECEDING),
+                     first_value(own IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS ts
+  FROM own
+)
+SELECT row_number() OVER (ORDER BY ts NULLS LAST, t.file_id, line_no) AS position, ts, host, t.file_id, line_no, line
+FROM timed t LEFT JOIN landed_files f ON t.file_id = f.file_id
+"""

@@ -43,6 +43,15 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.user_sessions(_calls_with_user(spark, tables_dir), gap_minutes=30)
 
 
+def peak_hour_contacts_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most people each user addressed within an hour, to spot spammers and scrapers."""
+    use_checkpoint_root(spark)
+    calls = user_calls(read_table(spark, tables_dir, "log_lines", parallel=True))
+    keys = {"user_id": "userId", "target_id": "targetId"}
+    contacts = calls.select("ts", *[F.try_element_at("args", F.lit(key)).alias(name) for name, key in keys.items()])
+    return U.peak_contacts(contacts.where("user_id is not null and target_id is not null").checkpoint())
+
+
 def contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users grouped into communities linked by calls from one user to another."""
     calls = user_calls(read_table(spark, tables_dir, "log_lines", parallel=True))
@@ -62,6 +71,17 @@ _USER_CALLS_CTE = PARSED_LINES_CTE + f""", calls AS (
 )
 """
 
+PEAK_HOUR_CONTACTS_BY_USER_SQL = _USER_CALLS_CTE + """, contacts AS (
+  SELECT DISTINCT user_id, element_at(args, 'targetId')[1] AS target_id, ts FROM uc
+  WHERE user_id IS NOT NULL AND element_at(args, 'targetId')[1] IS NOT NULL
+), hours AS (
+  SELECT a.user_id, a.ts, count(DISTINCT b.target_id) AS targets
+  FROM contacts a JOIN contacts b ON a.user_id = b.user_id AND b.ts >= a.ts AND b.ts < a.ts + INTERVAL 1 HOUR
+  GROUP BY a.user_id, a.ts
+)
+SELECT user_id, max(targets) AS peak_targets, first(ts ORDER BY targets DESC, ts) AS peak_start FROM hours GROUP BY user_id
+"""
+
 USER_LAST_SEEN_SQL = _USER_CALLS_CTE + """, seen AS (SELECT *, element_at(args, 'deviceId')[1] AS device FROM uc WHERE user_id IS NOT NULL)
 SELECT user_id, max(ts) AS last_seen, first(methodName ORDER BY ts DESC, methodName DESC) AS last_method,
        first(device ORDER BY ts DESC, device DESC) FILTER (WHERE device IS NOT NULL) AS device_id,

@@ -41,6 +41,8 @@ JOBS = [
     (lines.hourly_error_share, lines.HOURLY_ERROR_SHARE_SQL),
     (lines.host_health_report, lines.HOST_HEALTH_REPORT_SQL),
     (lines.ingest_stream_latency, lines.INGEST_STREAM_LATENCY_SQL),
+    (lines.merge_log_files_by_time, lines.MERGE_LOG_FILES_BY_TIME_SQL),
+    (users.peak_hour_contacts_by_user, users.PEAK_HOUR_CONTACTS_BY_USER_SQL),
     (lines.error_stack_traces, lines.ERROR_STACK_TRACES_SQL),
     (lines.landing_completeness, lines.LANDING_COMPLETENESS_SQL),
     (eventlog.user_retention_by_cohort, eventlog.USER_RETENTION_BY_COHORT_SQL),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators.eventlog import pseudonymise, user_retention_by_cohort
-from logweave.operators.lines import error_stack_traces, landing_completeness
+from logweave.operators.lines import error_stack_traces, landing_completeness, merge_by_time, write_merged
 from logweave.operators.parse import parse_logs, recover_lines, valid_lines
 from logweave.plans.maintenance import recover_records
 from logweave.schema import EVENT_LOG
@@ -94,3 +94,23 @@ def test_retention(spark):
     assert rows(got) == rows(user_retention_by_cohort(df.union(df)))
     first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
     assert sorted(tuple(r) for r in got.collect()) == [(first, 0, 2, 2, 1.0), (first, 2, 1, 2, 0.5), (second, 0, 1, 1, 1.0), (second, 1, 1, 1, 1.0)]
+
+
+@pytest.mark.parametrize("span", [3, 10_000])
+def test_merged_log_is_in_order_wherever_files_are_cut(spark, scratch, span):
+    random.seed(4)
+    at = lambda second: f"20260310101{second:03}000 INFO - R {U}"
+    texts = {f: [random.choice([at(100 + random.randrange(60)), AT, BAD, ""]) for _ in range(40)] for f in (1, 2)} | {3: [BAD, AT], 4: [AT, AT, at(100)]}
+    rows_ = [(f, i, line) for f, lines in texts.items() for i, line in enumerate(lines)]
+    merged = merge_by_time(spark.createDataFrame(rows_, "file_id long, line_no int, line string"), spark.createDataFrame([(1, "h")], "file_id long, host string"), span)
+    expected = []
+    for f, lines in texts.items():
+        stamps = [line[:17] if line.startswith("2026") else None for line in lines]
+        for i, line in enumerate(lines):
+            near = [s for s in stamps[i::-1] if s] or [s for s in stamps[i:] if s] or ["9"]
+            expected.append((near[0], f, i, line))
+    expected.sort()
+    assert [(r.position, r.file_id, r.line_no, r.line) for r in merged.orderBy("position").collect()] == [(n, *e[1:]) for n, e in enumerate(expected, 1)]
+    write_merged(merged, f"{scratch}/log")
+    files = sorted(f for f in os.listdir(f"{scratch}/log") if f.startswith("part-"))
+    assert "".join(open(f"{scratch}/log/{f}").read() for f in files) == "".join(e[3] + "\n" for e in expected)

@@ -8,7 +8,7 @@ import pytest
 
 from logweave.operators.graph import component_labels
 from logweave.operators.lines import hourly_error_share
-from logweave.operators.users import method_transitions, user_sessions
+from logweave.operators.users import method_transitions, peak_contacts, user_sessions
 
 SCHEMA = "user_id string, ts timestamp_ntz, file_id bigint, line_no int, methodName string"
 
@@ -132,3 +132,16 @@ def test_results_do_not_depend_on_the_time_zone(spark):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert found[0] == found[1]
     assert [len(x) for x in found[1]] == [3, 2, 3]
+
+
+@pytest.mark.parametrize("bucket", [60, 100_000])
+def test_peak_contacts_equal_a_count_of_every_window(spark, bucket):
+    random.seed(5)
+    start = dt.datetime(2026, 3, 10)
+    calls = [(random.choice("aaab"), random.randrange(9), start + dt.timedelta(minutes=random.randrange(400))) for _ in range(300)]
+    calls += [("c", 1, start), ("c", 2, start + dt.timedelta(hours=1))]  # the hour ends before the second
+    got = {r.user_id: (r.peak_targets, r.peak_start) for r in peak_contacts(spark.createDataFrame(calls, "user_id string, target_id int, ts timestamp_ntz"), bucket=bucket).collect()}
+    for user in "abc":
+        own = [(at, target) for who, target, at in calls if who == user]
+        hours = [(-len({t for when, t in own if at <= when < at + dt.timedelta(hours=1)}), at) for at, _ in own]
+        assert got[user] == (-min(hours)[0], min(hours)[1])
