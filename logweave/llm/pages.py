@@ -38,9 +38,11 @@ _MARKS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies footer menu modal nav navbar navigation newsletter"
     " notice notices popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: The same for what stands inside an article, where readers answer it.
+_ANSWERS = set("discussion discussions disqus replies responses".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _ARTICLE = re.compile(r"(?:^|/)(?:article|main)/")
-#: Different pages from which on a text that never changes counts as part of the template.
+#: Different pages from which on a text that never changes, in a container of its own, counts as part of the template.
 _FIXED_PAGES = 5
 
 
@@ -72,7 +74,9 @@ def blocks(html: str | None) -> list[tuple[str, str, int]]:
             names = [tag, *chain]
             if not ends:
                 words = {w for m in _NAMED.findall(token["rest"]) for w in re.split(r"[\s_-]+", "".join(m).lower())}
-                outside = tag in _ASIDE or words & _MARKS or tag == "header" and not {"article", "main"} & set(names)
+                in_article = {"article", "main"} & set(names[1:])
+                outside = tag in _ASIDE or words & _MARKS or in_article and words & _ANSWERS
+                outside = outside or tag == "header" and not in_article
                 chain.append(tag + "!" * bool(outside))
             elif any(c.rstrip("!") == tag for c in chain):
                 while chain.pop().rstrip("!") != tag:
@@ -238,7 +242,10 @@ def _article(html: str | None, wrapper: str | None) -> str:
     home, fixed = _reading(wrapper, tuple(item for item, _, _ in items))
     inside = f"{home}/" if home else ""
     return "\n".join(
-        text for (_, own, sum_), template in zip(items, fixed) if sum_ != template for slot, text, _ in own if slot.startswith(inside)
+        text
+        for (_, own, sum_), template in zip(items, fixed)
+        for slot, text, _ in own
+        if slot.startswith(inside) and (sum_ != template or slot.rpartition("/")[0] == home)
     )
 
 
@@ -248,7 +255,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", ou
     Character references are decoded and white space inside a block becomes one
     space.  The article is all text in ``article`` and ``main`` elements; on a
     page without any, it is the text in the container that usually holds the
-    most in pages of that structure, less what the host's template repeats.
+    most in pages of that structure, less the containers inside it whose text
+    the host's template repeats.
     All rows and other columns stay.  NULL and empty pages and pages without an
     article give an empty text; pages without a host share one wrapper.
     """

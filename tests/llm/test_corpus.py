@@ -226,5 +226,16 @@ def test_main_text_follows_each_page_structure(spark):
     assert [out[i] for i in range(14, 22)] == ["Only this"] * 6 + ["plain", "plain\nmore"]
 
 
+@pytest.mark.parametrize("pages", [4, 9])
+def test_equal_headings_stay_and_answers_go(spark, pages):
+    # Made-up recipes that share a heading, and articles that readers discuss.
+    recipes = [f"<body><div><h2>Dish</h2><p>Take {i} spoons of flour and bake them for an hour</div>" for i in range(pages)]
+    talks = [f'<article><p>Story {i}</p><div class="discussion"><p>First!</div></article>' for i in range(pages)]
+    rows = [(i, f"http://{'a' if i < pages else 'b'}.example/", page) for i, page in enumerate(recipes + talks)]
+    out = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert [out[i].split("\n")[0] for i in range(pages)] == ["Dish"] * pages
+    assert [out[i + pages] for i in range(pages)] == [f"Story {i}" for i in range(pages)]
+
+
 def test_words_are_hashed_alike_everywhere():
     assert list(word_hashes("One twO")) == list(word_hashes("...one, two")) and len(word_hashes(None)) == 0
