@@ -18,7 +18,7 @@ def test_rows_that_share_or_lack_an_id(spark, scratch):
     docs = spark.createDataFrame([(i, t, "aa", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     ids = {}
     for name, stage in STAGES:
-        docs = stage(spark, docs, scratch).localCheckpoint()
+        docs = stage(spark, docs, scratch).checkpoint()
         ids[name] = sorted((r.doc_id for r in docs.collect()), key=lambda i: (i is None, i))
         if name == "personal data":
             assert sum("[email]" in r.text for r in docs.collect()) == 2 and docs.where("text like '%@%'").count() == 0
