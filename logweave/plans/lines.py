@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import lines as L
 from logweave.operators import parse as P
+from logweave.operators.arguments import with_full_arguments
 from logweave.session import scratch_path
 from logweave.sources.tables import read_table
 
@@ -155,6 +156,21 @@ def merge_log_files_by_time(spark: SparkSession, tables_dir: str, out: str | Non
     return merged
 
 
+def store_full_call_arguments(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write every argument of every call in full, and the lines with an unreadable payload as text.
+
+    They lie in ``arguments`` and ``unreadable_lines`` under ``out``.  Returns the arguments.
+    """
+    out = (out or scratch_path(spark, "call-arguments")).rstrip("/")
+    calls = P.extract_call(_lines(spark, tables_dir)).where("methodName is not null").select(*POS, "line", "payload")
+    staged = scratch_path(spark, "read-payloads")
+    with_full_arguments(calls).write.parquet(staged)
+    read = spark.read.parquet(staged)
+    read.where("arguments is not null").select(*POS, F.inline("arguments")).write.parquet(f"{out}/arguments")
+    read.where("arguments is null").select("line").write.option("lineSep", "\n").text(f"{out}/unreadable_lines")
+    return spark.read.parquet(f"{out}/arguments")
+
+
 # --- DuckDB SQL computing the same results ----------------------------------
 # The grammar in RE2 syntax: RE2's \s lacks \v and its '.' only excludes \n,
 # so whitespace and the payload's characters are spelled out.
