@@ -15,20 +15,31 @@ from logweave.session import scratch_path
 from logweave.sources.tables import read_event_stream, read_table
 from logweave.streaming.profiles import run_profiles
 
+# A profile may ask for one file per batch, and one task then writes the whole batch.
+EVENT_BATCH_BYTES = 256 << 20
+
 
 def resolve_job_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Effective settings of every profile, with defaults and a validity flag."""
     return resolve(read_table(spark, tables_dir, "job_settings"))
 
 
-def launch_ingest_profiles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def launch_ingest_profiles(
+    spark: SparkSession, tables_dir: str, root: str | None = None, batch_bytes: int = EVENT_BATCH_BYTES
+) -> DataFrame:
     """Ingest the pushed events once with each valid profile and count what every run stored.
 
     Tables and checkpoints lie under ``root``, a new folder under the session's
-    checkpoint folder unless given, instead of where the profiles say.
+    checkpoint folder unless given, instead of where the profiles say.  A backlog is
+    read in batches of about ``batch_bytes`` of event files, at least one file each.
     """
     # A stream can follow a folder but not a file, unless a pattern names it; the table may be either.
-    events = read_event_stream(spark, f"{tables_dir.rstrip('/')}/agent_events.parque[t]", body_only=True)
+    events = read_event_stream(
+        spark,
+        f"{tables_dir.rstrip('/')}/agent_events.parque[t]",
+        body_only=True,
+        options={"maxBytesPerTrigger": str(batch_bytes)},
+    )
     return run_profiles(read_table(spark, tables_dir, "job_settings"), decode_events(events), root or scratch_path(spark, "profiles"))
 
 

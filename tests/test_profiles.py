@@ -8,6 +8,7 @@ from logweave.__main__ import main
 from logweave.operators.events import decode_events
 from logweave.operators.parse import parse_logs
 from logweave.operators.settings import InvalidSettings
+from logweave.plans.settings import launch_ingest_profiles
 from logweave.schema import AGENT_EVENT
 from logweave.sources import fs
 from logweave.sources.tables import read_event_log, read_event_stream, read_properties
@@ -51,6 +52,16 @@ def test_every_valid_profile_stores_the_same(spark, scratch, events):
     assert sorted(os.listdir(root)) == ["fast", "plain"] and os.listdir(f"{root}/plain") == ["event_log"]
 
 
+def test_a_backlog_of_events_is_read_in_bounded_batches(spark, scratch):
+    tables, root = os.path.join(scratch, "tables"), os.path.join(scratch, "runs")
+    _settings(spark, ENTRIES).write.parquet(f"{tables}/job_settings.parquet")
+    pushed = spark.createDataFrame([(i, None, None, b) for i, b in enumerate(BODIES)], AGENT_EVENT)
+    pushed.repartition(3).write.parquet(f"{tables}/agent_events.parquet")
+    report = {r.profile: r.records for r in launch_ingest_profiles(spark, tables, root, batch_bytes=1).collect()}
+    assert report == {"fast": 7, "plain": 7, "never": None}
+    assert len([f for f in os.listdir(f"{root}/fast/checkpoint/commits") if f.isdigit()]) == 3
+
+
 def test_nothing_starts_if_a_setting_is_wrong(spark, events):
     before = len(spark.streams.active)
     settings, lines = _settings(spark, ENTRIES), _lines(spark, events)
