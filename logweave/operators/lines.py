merge_log_files_by_time: parse each line once

Symptom: merging log files by time read the raw lines four times and ran the line pattern over them each time.
Evidence: on 1,584,995 lines the four parsing stages took 41 of about 60 s of task time; the plan had 12 generators and 14 exchanges.
Fix: parsed lines are stored once with the time found in their range; range edges and minute counts come from a small table with a row for each minute of a range, and numbering shares its shuffle with the join that follows.
Effect: at 1 GB of input CPU 932 -> 687 s, shuffle 5.86 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 5.60 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 205 -> 220 MB; at 6 GB of input CPU 4529 -> 2534 s, shuffle 25.62 -> 25.06 GB, spill 0.00 -> 0.00 GB, read 37.00 -> 33.36 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 493 -> 187 MB; with hot keys, at 1 GB of input CPU 1006 -> 598 s, shuffle 5.86 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 5.60 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 205 -> 220 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logweave.functions import grammar as G
 from logweave.functions.stamps import epoch_micros, log_timestamp, micros_between, stamp_out_of_range
 from logweave.operators.parse import extract_call, parse_fields
+from logweave.session import scratch_path
 from logweave.sources.tables import computed_once
 
 POS = ["file_id", "line_no"]
@@ -439,6 +440,16 @@ def ingest_latency(files: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _minute(ts: Column) -> Column:
+    return F.floor(epoch_micros(ts) / 60_000_000)
+
+
 def merge_by_time(lines: DataFrame, files: DataFrame, span: int = 10_000) -> DataFrame:
     """All lines of all files in the order of their time, numbered from 1 as ``position``.
 
@@ -449,33 +460,49 @@ def merge_by_time(lines: DataFrame, files: DataFrame, span: int = 10_000) -> Dat
     Files are looked through in ranges of ``span`` line numbers, as in
     :func:`error_stack_traces`.  Lines are numbered within each minute, or each
     file where there is no time, after the count of all earlier ones.
+
+    Parsing costs most, so it is done once: the lines are stored under the session's
+    checkpoint folder with the time found for them in their range.  What is known of
+    whole ranges and minutes then comes from one row for each minute of a range.
     """
     parsed = computed_once(lines, [*POS, "line"], [G.rewrite_groups(F.col("line")).alias("_rewritten")])
     own = F.when(F.col("_rewritten") != F.col("line"), log_timestamp(F.get(G.split_groups(F.col("_rewritten")), G.STAMP)))
     ranges = computed_once(parsed, [*POS, "line"], [own.alias("_own"), F.floor(F.col("line_no") / span).alias("_range")])
-    within = Window.partitionBy("file_id", "_range").orderBy("line_no")
-    above = F.last("_own", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    edges = ranges.where("_own is not null").groupBy("file_id", "_range").agg(
-        F.min_by("_own", "line_no").alias("_first"), F.max_by("_own", "line_no").alias("_last")
+    so_far = Window.partitionBy("file_id", "_range").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    above = F.last("_own", ignorenulls=True).over(so_far)
+    found = _stored(ranges.select(*POS, "line", "_range", above.alias("_above")), "lines-with-time")
+
+    timed_no = F.when(F.col("_above").isNotNull(), F.col("line_no"))
+    minutes = found.groupBy("file_id", "_range", _minute(F.col("_above")).alias("_minute")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(timed_no).alias("_from"),
+        F.max(timed_no).alias("_to"),
+        F.min_by("_above", timed_no).alias("_first"),
+        F.max_by("_above", timed_no).alias("_last"),
     )
-    edges = ranges.select("file_id", "_range").distinct().join(edges, ["file_id", "_range"], "left")
-    in_file = Window.partitionBy("file_id").orderBy("_range")
-    edges = edges.select(
-        "file_id",
-        "_range",
-        F.last("_last", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_far_above"),
-        F.first("_first", ignorenulls=True).over(in_file.rowsBetween(0, Window.unboundedFollowing)).alias("_below"),
+    minutes = _stored(minutes, "minutes-of-ranges")
+    edges = minutes.groupBy("file_id", "_range").agg(
+        F.min_by("_first", "_from").alias("_first"), F.max_by("_last", "_to").alias("_last")
     )
-    timed = ranges.withColumn("_above", above).join(edges, ["file_id", "_range"]).join(files.select("file_id", "host"), "file_id", "left")
-    timed = timed.select(F.coalesce("_above", "_far_above", "_below").alias("ts"), "host", *POS, "line")
-    part = [F.coalesce(F.floor(epoch_micros(F.col("ts")) / 60_000_000), F.lit(1 << 62)).alias("_minute"), F.when(F.col("ts").isNull(), F.col("file_id")).alias("_file")]
-    timed = timed.select("*", *part)
-    sizes = timed.groupBy("_minute", "_file").agg(F.count(F.lit(1)).alias("_n"))
+    in_file = Window.partitionBy("file_id").orderBy("_range")
+    far_above = F.last("_last", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    below = F.first("_first", ignorenulls=True).over(in_file.rowsBetween(0, Window.unboundedFollowing))
+    # Stored, its true size is known, so that the lines need no shuffle to join it while it is small.
+    edges = _stored(edges.select("file_id", "_range", F.coalesce(far_above, below).alias("_beyond")), "edges-of-ranges")
+
+    def placed(df: DataFrame, time: str, *columns: str) -> DataFrame:
+        """``df`` with ``ts`` and ``host``, and the minute or file to number its rows in."""
+        df = df.join(edges, ["file_id", "_range"]).join(files.select("file_id", "host"), "file_id", "left")
+        df = df.select(F.coalesce(time, "_beyond").alias("ts"), "host", "file_id", *columns)
+        untimed_file = F.when(F.col("ts").isNull(), F.col("file_id")).otherwise(0)
+        return df.select("*", F.coalesce(_minute(F.col("ts")), F.lit(1 << 62)).alias("_minute"), untimed_file.alias("_file"))
+
+    sizes = placed(minutes, "_first", "_n").groupBy("_minute", "_file").agg(F.sum("_n").alias("_n"))
     # One row for each minute and each file without a time.
     before = F.sum("_n").over(Window.orderBy("_minute", "_file").rowsBetween(Window.unboundedPreceding, -1))
-    sizes = sizes.select(F.col("_minute").alias("_m"), F.col("_file").alias("_f"), F.coalesce(before, F.lit(0)).alias("_before"))
+    sizes = sizes.select("_minute", "_file", F.coalesce(before, F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("_minute", "_file").orderBy("ts", *POS))
-    numbered = timed.withColumn("_place", place).join(sizes, (F.col("_minute") == F.col("_m")) & F.col("_file").eqNullSafe(F.col("_f")))
+    numbered = placed(found, "_above", "line_no", "line").withColumn("_place", place).join(sizes, ["_minute", "_file"])
     return numbered.select((F.col("_before") + F.col("_place")).alias("position"), "ts", "host", *POS, "line")
 
 

@@ -114,3 +114,32 @@ def test_merged_log_is_in_order_wherever_files_are_cut(spark, scratch, span):
     write_merged(merged, f"{scratch}/log")
     files = sorted(f for f in os.listdir(f"{scratch}/log") if f.startswith("part-"))
     assert "".join(open(f"{scratch}/log/{f}").read() for f in files) == "".join(e[3] + "\n" for e in expected)
+
+
+def test_merging_by_time_reads_its_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    lines = spark.createDataFrame([(f, i, AT if i % 3 else BAD) for f in (1, 2) for i in range(20)], "file_id long, line_no int, line string")
+    files = spark.createDataFrame([(1, "h")], "file_id long, host string")
+    assert merge_by_time(lines.withColumn("line", counted("line")), files, 5).count() == 40
+    assert read.value == 40
+
+
+def test_merged_log_with_nulls_and_repeated_rows(spark):
+    at = lambda second: f"202603101012{second:02}000 INFO - R {U}"
+    rows_ = [(1, 0, None), (1, 1, at(9)), (1, 1, at(9)), (1, 2, None), (1, None, at(1)), (2, 7, at(5)), (2, 8, ""), (3, 0, None), (3, 1, BAD)]
+    lines = spark.createDataFrame(rows_, "file_id long, line_no int, line string")
+    # A file listed twice gives each of its lines twice; a line without a number has no place.
+    files = spark.createDataFrame([(1, None), (2, "h"), (2, "h")], "file_id long, host string")
+    second = [5, 5, 5, 5, 9, 9, 9, 9, None, None]
+    place = [(2, 7), (2, 7), (2, 8), (2, 8), (1, 0), (1, 1), (1, 1), (1, 2), (3, 0), (3, 1)]
+    got = merge_by_time(lines, files, 2).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, 11))
+    assert [(r.ts and r.ts.second, r.file_id, r.line_no) for r in got] == [(s, *p) for s, p in zip(second, place, strict=True)]
+    assert [r.host for r in got] == ["h"] * 4 + [None] * 6
+    assert merge_by_time(lines.limit(0), files).count() == 0
