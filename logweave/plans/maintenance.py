merge_parsed_into_event_log: parse incoming lines once

Symptom: merging parsed lines into a stored event log parsed all of them twice, once to compare the records and once only to learn their days.
Evidence: on 1,584,995 lines the pass that only found 109 days took 18 s of task time, and the new records were written to a scratch table and read back before they were appended.
Fix: incoming records are stored once in the scratch table and both uses read them from there; new records are appended directly, as the stored files to compare with are listed before the append.
Effect: at 1 GB of input CPU 1292 -> 1053 s, shuffle 5.02 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.59 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5940 -> 4314 s, shuffle 29.97 -> 29.97 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 15.56 GB, longest task 57 -> 36 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1187 -> 1081 s, shuffle 5.02 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.59 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -122,13 +122,12 @@ def merge_new_records(spark: SparkSession, table_path: str, records: DataFrame)
     pairs) are appended as new files.  Merging the same records again adds
     nothing.  Returns the merged table read back.
     """
+    # The stored files are listed here, so those that the append adds are never read.
     stored = read_event_log(spark, table_path)
-    # The new rows are computed against the table before it changes: write them
-    # to a scratch table first, then append that, so the read and the append of
-    # the same folder are never one plan.
+    # Incoming records are read twice, for their days and to be compared; computing them may mean parsing.
     staged = scratch_path(spark, "merge-staging")
-    E.new_records_only(stored, records).write.parquet(staged)
-    append_event_log(read_event_log(spark, staged), table_path)
+    records.select(*EVENT_LOG_COLUMNS).write.parquet(staged)
+    append_event_log(E.new_records_only(stored, read_event_log(spark, staged)), table_path)
     return read_event_log(spark, table_path)
 
 

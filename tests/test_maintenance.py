@@ -86,6 +86,24 @@ def test_merge_adds_only_new_records_and_is_idempotent(spark, scratch):
     assert rows(second) == rows(first)
 
 
+def test_merge_computes_incoming_records_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def counted(date):
+        computed.add(1)
+        return date
+
+    table = os.path.join(scratch, "computed-once")
+    write_event_log(spark.createDataFrame(RECORDS[:4] * 2, EVENT_LOG), table)
+    before = set(fs.list_data_files(spark, table))
+    incoming = spark.createDataFrame(RECORDS * 2, EVENT_LOG).withColumn("date", counted("date"))
+    merged = M.merge_new_records(spark, table, incoming)
+    assert computed.value == 2 * len(RECORDS)
+    assert before < set(fs.list_data_files(spark, table))
+    assert rows(merged) == rows(spark.createDataFrame(RECORDS[:4] * 2 + RECORDS[5:7], EVENT_LOG))
+
+
 def test_merge_collapses_repeated_stored_records_before_the_join(spark):
     # A replayed batch: the first stored record appears many times.
     stored = spark.createDataFrame(RECORDS[:1] * 200 + RECORDS[1:4], EVENT_LOG)
